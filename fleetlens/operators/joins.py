@@ -1,0 +1,29 @@
+"""Joins of large fact tables with per-node dimension tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) shipped whole to every task instead of shuffling the facts.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_dimension(
+    facts: DataFrame,
+    dim: DataFrame,
+    on: Sequence[str] | str,
+    how: str = "left",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a dimension (one row per key) onto facts.
+
+    The dimension is counted first; it is broadcast only when that count is within
+    ``max_broadcast_rows``.  Beyond it the join shuffles both sides and adaptive
+    execution splits skewed keys.
+    """
+    if dim.count() <= max_broadcast_rows:
+        dim = F.broadcast(dim)
+    return facts.join(dim, on, how)
