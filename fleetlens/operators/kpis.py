@@ -17,8 +17,11 @@ from fleetlens.functions.time import utc_date
 KPI_COLUMNS = ["performance_ratio", "capacity_factor", "availability"]
 
 
-def kpi_snapshots(frames: DataFrame, window_minutes: int = catalog.WINDOW_MINUTES) -> DataFrame:
-    """One metric snapshot per frame: KPIs rounded half up to 4 places, an empty flag list.
+def kpi_snapshots(
+    frames: DataFrame, window_minutes: int = catalog.WINDOW_MINUTES, flags: Column | None = None
+) -> DataFrame:
+    """One metric snapshot per frame: KPIs rounded half up to 4 places and a flag list
+    (``flags``, or an empty list).
 
     ``window_minutes`` is a label only: the KPIs describe the single frame.
     """
@@ -27,7 +30,7 @@ def kpi_snapshots(frames: DataFrame, window_minutes: int = catalog.WINDOW_MINUTE
         "node_id",
         F.lit(window_minutes).cast("int").alias("window_minutes"),
         *[kpi.round_half_up(c, 4).alias(c) for c in KPI_COLUMNS],
-        F.array().cast("array<string>").alias("anomaly_flags"),
+        (flags if flags is not None else F.array().cast("array<string>")).alias("anomaly_flags"),
     )
 
 

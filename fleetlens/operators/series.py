@@ -147,3 +147,34 @@ def rolling(
     w = Window.partitionBy(*keys, "_chunk").orderBy(pos).rowsBetween(-(width - 1), 0)
     out = chunked.select("*", *[build(w).alias(name) for name, build in aggregates.items()])
     return out.where(F.col("_chunk") == F.col("_own_chunk")).drop("_chunk", "_own_chunk")
+
+
+def following(df: DataFrame, keys: Sequence[str], ts: str, out: str, bucket: str = BUCKET) -> DataFrame:
+    """Add ``out``: the next row's ``ts`` in the series (NULL for the series' last row)."""
+    keys = list(keys)
+    df = df.withColumn("_lead", F.lead(ts).over(bucket_window(keys, ts, bucket=bucket)))
+    summary = df.groupBy(*keys, bucket).agg(F.min(ts).alias("_first"))
+    later = Window.partitionBy(*keys).orderBy(bucket)
+    nxt = summary.select(*keys, bucket, F.lead("_first").over(later).alias("_next_bucket"))
+    return (
+        df.join(nxt, [*keys, bucket])
+        .withColumn(out, F.coalesce("_lead", "_next_bucket"))
+        .drop("_lead", "_next_bucket")
+    )
+
+
+def running_max_before(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, bucket: str = BUCKET
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over the series' rows strictly before each row."""
+    keys = list(keys)
+    before = bucket_window(keys, order, bucket=bucket).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_in", F.max(value).over(before))
+    summary = df.groupBy(*keys, bucket).agg(F.max(value).alias("_bmax"))
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, bucket, F.max("_bmax").over(earlier).alias("_out"))
+    return (
+        df.join(carry, [*keys, bucket])
+        .withColumn(out, F.greatest("_in", "_out"))
+        .drop("_in", "_out")
+    )
