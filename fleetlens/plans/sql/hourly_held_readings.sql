@@ -1,4 +1,4 @@
-SELECT node_id, register, ts, value FROM (WITH pts AS (SELECT node_id, register, ts, arg_min(CASE WHEN isnan(value) THEN NULL ELSE value END, seq) AS value FROM readings GROUP BY node_id, register, ts), nxt AS (
+SELECT node_id, register, ts, value FROM (WITH pts AS (SELECT node_id, register, ts, (array_agg(CASE WHEN isnan(value) THEN NULL ELSE value END ORDER BY seq))[1] AS value FROM readings GROUP BY node_id, register, ts), nxt AS (
   SELECT *, lead(ts) OVER (PARTITION BY node_id, register ORDER BY ts) AS next_ts FROM pts
 ), e AS (
   SELECT to_timestamp((epoch_us(max(ts)) // 3600000000) * 3600) AS end_tick FROM pts
