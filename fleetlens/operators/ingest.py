@@ -11,11 +11,10 @@ from fleetlens.sources.tables import nan_to_null
 SNAPSHOT_KEYS = ["snap_id", "node_id", "register"]
 
 
-def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One reading per (snapshot, node entry, register entry), sharing the snapshot's ts.
+def explode_snapshots(snapshots: DataFrame) -> DataFrame:
+    """One reading per (snapshot row, node entry, register entry), sharing the snapshot's ts.
 
-    Resent snapshots (same snap_id) and repeated entries count once.  Empty node or
-    register lists give no rows; NULL and NaN values give NULL; quality is 0.
+    Empty node or register lists give no rows; NULL and NaN values give NULL; quality is 0.
     """
     nodes = snapshots.select("snap_id", "ts", F.explode("nodes").alias("n"))
     regs = nodes.select("snap_id", "ts", F.col("n.node_id").alias("node_id"), F.explode("n.registers").alias("r"))
@@ -25,7 +24,13 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
         nan_to_null(F.col("r.value")).alias("value"),
         F.lit(0).alias("quality"),
     )
-    return rows.dropDuplicates(SNAPSHOT_KEYS)
+    return rows
+
+
+def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Readings of all snapshots, where resent snapshots (same snap_id) and repeated
+    entries count once."""
+    return explode_snapshots(snapshots).dropDuplicates(SNAPSHOT_KEYS)
 
 
 # Text-export field formats.
