@@ -83,42 +83,69 @@ def number_rows(
     )
 
 
-def neighbours(
+def scan(
     df: DataFrame,
     keys: Sequence[str],
-    item: Column,
-    prev: str | None = "prev",
-    nxt: str | None = "next",
-    pos: str = "pos",
+    order: Sequence[str],
+    value: str,
     bucket: str = BUCKET,
+    pos: str = "pos",
+    prev: str = "prev",
+    nxt: str = "next",
+    length: str = "series_rows",
 ) -> DataFrame:
-    """For each row, the last non-null ``item`` at or before it and the first at or after it.
+    """Position each row in its series and find its nearest non-null ``value`` on both sides.
 
-    ``item`` must be a struct whose first field is the row position (or NULL), so that
-    max and min of items follow series order.  Rows need ``pos`` and ``bucket``.
+    Adds ``pos`` (1-based, by ``order``), ``length`` (rows in the series), and ``prev`` /
+    ``nxt``: structs (pos, value) of the last non-null value at or before the row and
+    the first at or after it, NULL when there is none.  Rows stay partitioned by
+    (series, bucket); one summary row per bucket carries row offsets and the values
+    next to each bucket, and is joined back on (series, bucket).
     """
     keys = list(keys)
-    df = df.withColumn("_item", item)
-    if prev:
-        up = bucket_window(keys, pos, bucket=bucket).rowsBetween(Window.unboundedPreceding, 0)
-        df = df.withColumn("_prev_in", F.last("_item", ignorenulls=True).over(up))
-    if nxt:
-        down = bucket_window(keys, F.col(pos).desc(), bucket=bucket).rowsBetween(Window.unboundedPreceding, 0)
-        df = df.withColumn("_next_in", F.last("_item", ignorenulls=True).over(down))
-    summary = df.groupBy(*keys, bucket).agg(F.max("_item").alias("_last"), F.min("_item").alias("_first"))
-    cols = [*keys, bucket]
-    if prev:
-        earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-        cols.append(F.last("_last", ignorenulls=True).over(earlier).alias("_prev_out"))
-    if nxt:
-        later = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
-        cols.append(F.last("_first", ignorenulls=True).over(later).alias("_next_out"))
-    out = df.join(summary.select(*cols), [*keys, bucket])
-    if prev:
-        out = out.withColumn(prev, F.coalesce("_prev_in", "_prev_out")).drop("_prev_in", "_prev_out")
-    if nxt:
-        out = out.withColumn(nxt, F.coalesce("_next_in", "_next_out")).drop("_next_in", "_next_out")
-    return out.drop("_item")
+    asc = bucket_window(keys, *order, bucket=bucket)
+    desc = bucket_window(keys, *[F.col(o).desc() for o in order], bucket=bucket)
+    item = F.when(F.col(value).isNotNull(), F.struct(F.col("_rn").alias("pos"), F.col(value).alias("value")))
+    rows = df.withColumn("_rn", F.row_number().over(asc)).withColumn("_item", item)
+    rows = rows.withColumn(
+        "_prev_in", F.last("_item", ignorenulls=True).over(asc.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn(
+        "_next_in", F.last("_item", ignorenulls=True).over(desc.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    summary = rows.groupBy(*keys, bucket).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_item").alias("_last"), F.min("_item").alias("_first")
+    )
+    by_bucket = Window.partitionBy(*keys).orderBy(bucket)
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"))
+
+    def shifted(s: str):
+        return F.when(
+            F.col(s).isNotNull(),
+            F.struct((F.col("_off") + F.col(f"{s}.pos")).alias("pos"), F.col(f"{s}.value").alias("value")),
+        )
+
+    carry = summary.select(
+        *keys, bucket, "_off",
+        F.sum("_n").over(Window.partitionBy(*keys)).cast("long").alias(length),
+        F.last(shifted("_last"), ignorenulls=True).over(before).alias("_prev_out"),
+        F.last(shifted("_first"), ignorenulls=True).over(after).alias("_next_out"),
+    )
+    out = rows.join(carry, [*keys, bucket])
+
+    def in_bucket(s: str):
+        return F.when(
+            F.col(s).isNotNull(),
+            F.struct((F.col("_off") + F.col(f"{s}.pos")).alias("pos"), F.col(f"{s}.value").alias("value")),
+        )
+
+    return (
+        out.withColumn(pos, F.col("_off") + F.col("_rn"))
+        .withColumn(prev, F.coalesce(in_bucket("_prev_in"), F.col("_prev_out")))
+        .withColumn(nxt, F.coalesce(in_bucket("_next_in"), F.col("_next_out")))
+        .drop("_rn", "_item", "_prev_in", "_next_in", "_off", "_prev_out", "_next_out")
+    )
 
 
 def rolling(
