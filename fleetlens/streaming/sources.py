@@ -30,7 +30,11 @@ def file_stream(
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """A stream of the files arriving in ``folder`` (optionally only names matching ``file_glob``)."""
+    """A stream of the files arriving in ``folder`` (optionally only names matching ``file_glob``).
+
+    The folder is created when missing, so a job can start before its first file lands.
+    """
+    make_dirs(spark, folder)
     reader = spark.readStream.schema(schema).format(fmt)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
