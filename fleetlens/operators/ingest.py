@@ -27,6 +27,16 @@ def explode_snapshots(snapshots: DataFrame) -> DataFrame:
     return rows
 
 
+def flatten_snapshot_maps(snapshots: DataFrame) -> DataFrame:
+    """Readings from snapshots kept as maps: ``nodes`` is node_id -> (register -> value).
+
+    One reading per inner entry, sharing the snapshot's ts, with quality 0.
+    """
+    nodes = snapshots.select("ts", F.explode("nodes").alias("node_id", "registers"))
+    regs = nodes.select("ts", "node_id", F.explode("registers").alias("register", "value"))
+    return regs.select("ts", "node_id", "register", nan_to_null(F.col("value")).alias("value"), F.lit(0).alias("quality"))
+
+
 def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
     """Readings of all snapshots, where resent snapshots (same snap_id) and repeated
     entries count once."""

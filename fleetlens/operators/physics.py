@@ -78,3 +78,24 @@ def solar_model_residuals(frames: DataFrame, rated_kw: float = catalog.DEFAULT_R
         _resid("dc_voltage", F.col("model_voltage")).alias("voltage_residual"),
         _resid("string_current", F.col("model_current")).alias("current_residual"),
     )
+
+
+def wind_power_curve(frames: DataFrame, bin_width: float = 1.0, rated_kw: float = catalog.DEFAULT_RATED_KW["wind"]) -> DataFrame:
+    """Measured power curve per wind node: frames binned by wind speed, with mean measured
+    power, mean modelled power and their difference per bin.
+
+    Bins are ``[k * bin_width, (k + 1) * bin_width)``; frames without a wind speed are left out.
+    """
+    v = F.col("wind_speed")
+    running = (v >= CUT_IN_MS) & (v <= CUT_OUT_MS)
+    model_power = F.when(running, expected_wind_power(v, rated_kw)).otherwise(F.lit(0.0))
+    f = frames.select("node_id", "wind_speed", "wind_power", model_power.alias("model_power"))
+    f = f.where(F.col("wind_speed").isNotNull()).withColumn(
+        "speed_bin", F.floor(F.col("wind_speed") / F.lit(bin_width)).cast("double") * F.lit(bin_width)
+    )
+    return f.groupBy("node_id", "speed_bin").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.avg("wind_power").alias("mean_power"),
+        F.avg("model_power").alias("mean_model_power"),
+        F.avg(F.col("wind_power") - F.col("model_power")).alias("mean_power_residual"),
+    )

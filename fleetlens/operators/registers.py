@@ -22,11 +22,14 @@ HOLDING_WORD_RANGE = (0, 65535)
 HOLDING_SCALE = 10
 
 
-def latest_values(updates: DataFrame) -> DataFrame:
+def latest_values(updates: DataFrame, as_of=None) -> DataFrame:
     """Last write per (node_id, register): greatest ts, then greatest update_id.
 
     ``updates`` counts distinct update_ids, so redelivered messages count once.
+    ``as_of`` (a timestamp) restricts to writes made at or before it.
     """
+    if as_of is not None:
+        updates = updates.where(F.col("ts") <= F.lit(as_of).cast("timestamp"))
     last = F.max(F.struct("ts", "update_id", "value"))
     return updates.groupBy(*SERIES_KEYS).agg(
         last["ts"].alias("ts"), last["value"].alias("value"), F.count_distinct("update_id").alias("updates")

@@ -159,3 +159,9 @@ def wind_model_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def solar_model_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = fr.pivot_clean(Tables(spark, tables_dir).scrubbed_history()).where(~is_wind_id("node_id"))
     return physics.solar_model_residuals(f)
+
+
+def wind_power_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wind node and 1 m/s wind-speed bin: frames, mean measured and modelled power."""
+    f = fr.pivot_clean(Tables(spark, tables_dir).scrubbed_history()).where(is_wind_id("node_id"))
+    return physics.wind_power_curve(f)

@@ -239,3 +239,22 @@ def test_validate_export_reasons(spark):
                    5: (False, "value"), 6: (False, "value"), 7: (False, "quality"), 8: (False, "register")}
     first = ingest.validate_export(df).where("row_id = 1").first()
     assert (first.node_id, first.value, first.quality, first.ts) == ("wind_01", 150.0, 0, dt.datetime(2026, 3, 1, 0, 0, 0, 500000))
+
+
+def test_flatten_snapshot_maps(spark):
+    snaps = spark.createDataFrame(
+        [(at(0), {"wind_01": {0: 1.5, 1: float("nan")}, "solar_01": {}})],
+        "ts TIMESTAMP, nodes MAP<STRING, MAP<INT, DOUBLE>>",
+    )
+    out = sorted((r.node_id, r.register, r.value) for r in ingest.flatten_snapshot_maps(snaps).collect())
+    assert out == [("wind_01", 0, 1.5), ("wind_01", 1, None)]
+
+
+def test_latest_values_as_of(spark):
+    upd = spark.createDataFrame(
+        [(1, at(0), "n", 1, 1.0), (2, at(10), "n", 1, 2.0), (3, at(10), "n", 1, 3.0), (3, at(10), "n", 1, 3.0)],
+        "update_id BIGINT, ts TIMESTAMP, node_id STRING, register INT, value DOUBLE",
+    )
+    now = registers.latest_values(upd).first()
+    assert (now.value, now.updates) == (3.0, 3)
+    assert registers.latest_values(upd, as_of=at(5)).first().value == 1.0
