@@ -352,9 +352,12 @@ def analytics_refresh_stream(readings_stream: DataFrame, out: str, checkpoint: s
         batch = batch.withColumn("node_bucket", node_bucket("node_id", buckets))
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("node_bucket", BATCH_COLUMN).parquet(raw_path))
-        touched = batch.select("node_bucket").distinct()
+        # At most ``buckets`` values: the partition filter below prunes the history scan.
+        touched = [r[0] for r in batch.select("node_bucket").distinct().collect()]
+        if not touched:
+            return
         history = spark.read.schema(catalog.READINGS + ", node_bucket INT, batch BIGINT").parquet(raw_path)
-        history = history.join(F.broadcast(touched), "node_bucket", "left_semi").drop(BATCH_COLUMN)
+        history = history.where(F.col("node_bucket").isin(touched)).drop(BATCH_COLUMN)
         history = history.withColumn("value", nan_to_null("value"))
         clean = scrub(history.drop("node_bucket")).withColumn("node_bucket", node_bucket("node_id", buckets)).checkpoint()
         _replace_buckets(clean, clean_path)
