@@ -349,11 +349,12 @@ def analytics_refresh_stream(readings_stream: DataFrame, out: str, checkpoint: s
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.withColumn("node_bucket", node_bucket("node_id", buckets))
+        batch = batch.withColumn("node_bucket", node_bucket("node_id", buckets)).persist()
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("node_bucket", BATCH_COLUMN).parquet(raw_path))
         # At most ``buckets`` values: the partition filter below prunes the history scan.
         touched = [r[0] for r in batch.select("node_bucket").distinct().collect()]
+        batch.unpersist()
         if not touched:
             return
         history = spark.read.schema(catalog.READINGS + ", node_bucket INT, batch BIGINT").parquet(raw_path)
