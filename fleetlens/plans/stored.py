@@ -13,7 +13,7 @@ from fleetlens.functions.flags import flags_json, parse_flag_list
 from fleetlens.functions.time import iso_text
 from fleetlens.operators import ingest, registers, snapshots
 from fleetlens.operators.cleaning import first_deliveries
-from fleetlens.session import job_dir
+from fleetlens.session import job_dir, reliable_checkpoint
 from fleetlens.sources import sinks
 from fleetlens.sources.tables import Tables
 
@@ -153,7 +153,7 @@ def ingest_snapshots(spark: SparkSession, tables_dir: str, out: str | None = Non
 def validate_telemetry_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Type a site logger's text export; valid rows are appended to raw readings (once per
     row_id) and malformed rows, with their text and reason, replace the quarantine table."""
-    checked = ingest.validate_export(Tables(spark, tables_dir).telemetry_export(), keep_text=True).checkpoint()
+    checked = reliable_checkpoint(ingest.validate_export(Tables(spark, tables_dir).telemetry_export(), keep_text=True))
     out = out or job_dir(spark, tables_dir, "export_validation")
     valid = checked.where("valid").select("row_id", "ts", "node_id", "register", "value", "quality")
     append_new(spark, valid, f"{out}/raw", ["row_id"])

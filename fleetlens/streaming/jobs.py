@@ -27,7 +27,7 @@ from fleetlens import catalog
 from fleetlens.operators import anomaly, frames as fr, ingest, kpis, snapshots
 from fleetlens.operators.cleaning import scrub
 from fleetlens.plans.cycle import metric_snapshots
-from fleetlens.session import fresh_dir
+from fleetlens.session import fresh_dir, reliable_checkpoint
 from fleetlens.sources import sinks
 from fleetlens.sources.tables import nan_to_null, read_metric_text
 from fleetlens.streaming.sources import ClosableStream, file_stream
@@ -310,7 +310,7 @@ def merge_event_stream(events_stream: DataFrame, table: str, checkpoint: str, di
         touched = stored.join(F.broadcast(dates), sinks.DATE_COLUMN, "left_semi").drop(sinks.DATE_COLUMN)
         lost = snapshots.unmatched_events(touched, events.drop(sinks.DATE_COLUMN))
         _write_batch(lost.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("events")), discarded_table, batch_id)
-        merged = snapshots.merge_events(touched, events.drop(sinks.DATE_COLUMN)).checkpoint()
+        merged = reliable_checkpoint(snapshots.merge_events(touched, events.drop(sinks.DATE_COLUMN)))
         sinks.write_by_date(merged, table)
         events.unpersist()
 
@@ -360,7 +360,7 @@ def analytics_refresh_stream(readings_stream: DataFrame, out: str, checkpoint: s
         history = spark.read.schema(catalog.READINGS + ", node_bucket INT, batch BIGINT").parquet(raw_path)
         history = history.where(F.col("node_bucket").isin(touched)).drop(BATCH_COLUMN)
         history = history.withColumn("value", nan_to_null("value"))
-        clean = scrub(history.drop("node_bucket")).withColumn("node_bucket", node_bucket("node_id", buckets)).checkpoint()
+        clean = reliable_checkpoint(scrub(history.drop("node_bucket")).withColumn("node_bucket", node_bucket("node_id", buckets)))
         _replace_buckets(clean, clean_path)
         metrics = metric_snapshots(clean.drop("node_bucket")).withColumn("node_bucket", node_bucket("node_id", buckets))
         _replace_buckets(metrics, metrics_path)
