@@ -20,10 +20,13 @@ def join_dimension(
 ) -> DataFrame:
     """Join a dimension (one row per key) onto facts.
 
-    The dimension is counted first; it is broadcast only when that count is within
-    ``max_broadcast_rows``.  Beyond it the join shuffles both sides and adaptive
-    execution splits skewed keys.
+    The dimension is cached and counted first; it is broadcast only when that count
+    is within ``max_broadcast_rows``, so the facts keep their partitioning.  Beyond it
+    the cache is dropped, the join shuffles both sides and adaptive execution splits
+    skewed keys.
     """
+    dim = dim.persist()
     if dim.count() <= max_broadcast_rows:
-        dim = F.broadcast(dim)
+        return facts.join(F.broadcast(dim), on, how)
+    dim.unpersist()
     return facts.join(dim, on, how)
