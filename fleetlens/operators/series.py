@@ -54,13 +54,10 @@ def number_rows(
     bucket: str = BUCKET,
     pos: str = "pos",
     length: str | None = None,
-    series_facts: DataFrame | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row within its series by ``order``.
 
     ``length`` optionally names a column with the series' row count.
-    ``series_facts`` (one row per series, keyed by ``keys``) is attached to every
-    row through the bucket summary, avoiding a join of the rows on the series key.
     """
     keys = list(keys)
     numbered = df.withColumn("_rn", F.row_number().over(bucket_window(keys, *order, bucket=bucket)))
@@ -74,8 +71,6 @@ def number_rows(
     if length:
         cols.append(F.sum("_n").over(Window.partitionBy(*keys)).cast("long").alias(length))
     offsets = sizes.select(*cols)
-    if series_facts is not None:
-        offsets = offsets.join(series_facts, keys, "left")
     return (
         numbered.join(offsets, [*keys, bucket])
         .withColumn(pos, F.col("_off") + F.col("_rn"))
