@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens import catalog
 from fleetlens.functions import kpi
 from fleetlens.functions.time import utc_date
+from fleetlens.operators import series
 
 KPI_COLUMNS = ["performance_ratio", "capacity_factor", "availability"]
 
@@ -103,3 +104,26 @@ def underperforming_nodes(frames: DataFrame, n: int = 10) -> DataFrame:
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "node_id", "kind", "frames", "mean_performance_ratio",
     )
+
+
+def energy_by_node_day(frames: DataFrame, max_interval_hours: float = 2.0) -> DataFrame:
+    """Per node and UTC day: energy produced (kWh) by the trapezoid rule over consecutive frames.
+
+    Each interval between a frame and the node's next frame counts when both carry a
+    measured power and the interval is at most ``max_interval_hours`` long (longer
+    intervals are outages in the record, not production); it is credited to the day
+    the interval starts.  Also reports frames, counted intervals and mean power.
+    Frames need ``power``; ordering runs per (node, day) with a per-day summary, so a
+    fast-polled node is spread over many tasks.
+    """
+    f = series.with_bucket(frames.select("node_id", "ts", "power"), "ts")
+    f = series.following(f, ["node_id"], "ts", "next_ts", carry=["power"])
+    hours = (F.unix_micros("next_ts") - F.unix_micros("ts")) / F.lit(3_600_000_000.0)
+    counted = F.col("power").isNotNull() & F.col("next_ts_power").isNotNull() & (hours <= max_interval_hours)
+    energy = F.when(counted, (F.col("power") + F.col("next_ts_power")) / F.lit(2.0) * hours)
+    return f.groupBy("node_id", utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.count(energy).alias("intervals"),
+        F.coalesce(F.sum(energy), F.lit(0.0)).alias("energy_kwh"),
+        F.avg("power").alias("mean_power_kw"),
+    )

@@ -171,18 +171,24 @@ def rolling(
     return out.where(F.col("_chunk") == F.col("_own_chunk")).drop("_chunk", "_own_chunk")
 
 
-def following(df: DataFrame, keys: Sequence[str], ts: str, out: str, bucket: str = BUCKET) -> DataFrame:
-    """Add ``out``: the next row's ``ts`` in the series (NULL for the series' last row)."""
+def following(
+    df: DataFrame, keys: Sequence[str], ts: str, out: str, carry: Sequence[str] = (), bucket: str = BUCKET
+) -> DataFrame:
+    """Add ``out``: the next row's ``ts`` in the series (NULL for the series' last row).
+
+    Each column in ``carry`` also gets the next row's value as ``<out>_<column>``.
+    """
     keys = list(keys)
-    df = df.withColumn("_lead", F.lead(ts).over(bucket_window(keys, ts, bucket=bucket)))
-    summary = df.groupBy(*keys, bucket).agg(F.min(ts).alias("_first"))
+    nxt_row = F.struct(F.col(ts).alias("ts"), *[F.col(c).alias(c) for c in carry])
+    df = df.withColumn("_lead", F.lead(nxt_row).over(bucket_window(keys, ts, bucket=bucket)))
+    summary = df.groupBy(*keys, bucket).agg(F.min(nxt_row).alias("_first"))
     later = Window.partitionBy(*keys).orderBy(bucket)
     nxt = summary.select(*keys, bucket, F.lead("_first").over(later).alias("_next_bucket"))
-    return (
-        df.join(nxt, [*keys, bucket])
-        .withColumn(out, F.coalesce("_lead", "_next_bucket"))
-        .drop("_lead", "_next_bucket")
-    )
+    out_df = df.join(nxt, [*keys, bucket]).withColumn("_next", F.coalesce("_lead", "_next_bucket"))
+    out_df = out_df.withColumn(out, F.col("_next.ts"))
+    for c in carry:
+        out_df = out_df.withColumn(f"{out}_{c}", F.col(f"_next.{c}"))
+    return out_df.drop("_lead", "_next_bucket", "_next")
 
 
 def running_max_before(

@@ -165,3 +165,8 @@ def wind_power_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per wind node and 1 m/s wind-speed bin: frames, mean measured and modelled power."""
     f = fr.pivot_clean(Tables(spark, tables_dir).scrubbed_history()).where(is_wind_id("node_id"))
     return physics.wind_power_curve(f)
+
+
+def energy_by_node_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per node and UTC day: energy (kWh) integrated over consecutive clean frames."""
+    return kpis.energy_by_node_day(clean_frames(spark, tables_dir))
