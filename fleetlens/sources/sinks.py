@@ -20,9 +20,14 @@ def with_date(df: DataFrame, ts: str = "ts") -> DataFrame:
 
 
 def write_by_date(df: DataFrame, path: str, ts: str = "ts", fmt: str = "parquet") -> None:
-    """Replace the date partitions that ``df`` covers and keep every other date."""
+    """Replace the date partitions that ``df`` covers and keep every other date.
+
+    Rows are rebalanced by date first, so each task writes few dates and adaptive
+    execution splits a large date into several evenly sized files.
+    """
     (
         with_date(df, ts)
+        .hint("rebalance", DATE_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_COLUMN)
@@ -33,7 +38,7 @@ def write_by_date(df: DataFrame, path: str, ts: str = "ts", fmt: str = "parquet"
 
 def append_by_date(df: DataFrame, path: str, ts: str = "ts") -> None:
     """Append rows to a date-partitioned table (callers make appends idempotent)."""
-    with_date(df, ts).write.mode("append").partitionBy(DATE_COLUMN).parquet(path)
+    with_date(df, ts).hint("rebalance", DATE_COLUMN).write.mode("append").partitionBy(DATE_COLUMN).parquet(path)
 
 
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
