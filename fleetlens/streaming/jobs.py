@@ -35,6 +35,12 @@ from fleetlens.streaming.sources import ClosableStream, file_stream
 log = logging.getLogger(__name__)
 
 BATCH_COLUMN = "batch"
+NODE_BUCKETS = 64
+
+
+def node_bucket(node_id: str = "node_id", buckets: int = NODE_BUCKETS):
+    """Stable hash bucket of a node id, used to replace a node's rows as a partition."""
+    return F.pmod(F.xxhash64(node_id), F.lit(buckets)).cast("int")
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "append", fmt: str | None = None,
@@ -88,12 +94,14 @@ def run_ingest_snapshots(spark: SparkSession, tables_dir: str, **source) -> Data
 
 # ---------------------------------------------------------------- latest register values
 
-def latest_value_stream(updates_stream: DataFrame, table: str, checkpoint: str,
+def latest_value_stream(updates_stream: DataFrame, table: str, checkpoint: str, buckets: int = NODE_BUCKETS,
                         trigger: dict | None = None) -> StreamingQuery:
     """Keep a table of the last write per (node_id, register) current.
 
-    The grouped state holds one row per register; each batch replaces the table.
-    Late writes and redelivered update_ids cannot displace the held value.
+    The grouped state holds the latest write of every register, so late writes and
+    redelivered update_ids cannot displace it.  In update mode each batch carries only
+    the registers that changed; the table is partitioned by node bucket and only the
+    buckets holding a change are rewritten (their other rows are kept).
     """
     last = F.max(F.struct("ts", "update_id", "value"))
     latest = updates_stream.withColumn("value", nan_to_null("value")).groupBy("node_id", "register").agg(
@@ -101,16 +109,29 @@ def latest_value_stream(updates_stream: DataFrame, table: str, checkpoint: str,
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        spark = batch.sparkSession
+        changed = batch.withColumn("node_bucket", node_bucket("node_id", buckets)).persist()
+        touched = [r[0] for r in changed.select("node_bucket").distinct().collect()]
+        if touched:
+            rows = changed
+            if sinks.path_exists(spark, table):
+                held = spark.read.schema(LATEST_TABLE).parquet(table).where(F.col("node_bucket").isin(touched))
+                rows = held.join(changed.select("node_id", "register"), ["node_id", "register"], "left_anti")
+                rows = reliable_checkpoint(rows.unionByName(changed))
+            _replace_buckets(rows, table)
+        changed.unpersist()
+
+    return _start(latest, checkpoint, trigger or {"processingTime": "1 second"}, mode="update", batch_fn=publish)
 
-    return _start(latest, checkpoint, trigger or {"processingTime": "1 second"}, mode="complete", batch_fn=publish)
+
+LATEST_TABLE = "node_id STRING, register INT, ts TIMESTAMP, value DOUBLE, node_bucket INT"
 
 
 def run_latest_values(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
     out = fresh_dir(spark, tables_dir, "stream_latest_values")
     stream = file_stream(spark, tables_dir, catalog.REGISTER_UPDATES, "register_updates.parquet", **source)
-    _run_to_end(latest_value_stream(stream, f"{out}/latest", f"{out}/checkpoint", {"availableNow": True}))
-    return spark.read.parquet(f"{out}/latest")
+    _run_to_end(latest_value_stream(stream, f"{out}/latest", f"{out}/checkpoint", trigger={"availableNow": True}))
+    return spark.read.schema(LATEST_TABLE).parquet(f"{out}/latest").drop("node_bucket")
 
 
 # ---------------------------------------------------------------- single flag counts
@@ -329,13 +350,6 @@ def run_merge_flag_events(spark: SparkSession, tables_dir: str, **source) -> Dat
 
 # ---------------------------------------------------------------- analytics refresh
 
-NODE_BUCKETS = 64
-
-
-def node_bucket(node_id: str = "node_id", buckets: int = NODE_BUCKETS):
-    return F.pmod(F.xxhash64(node_id), F.lit(buckets)).cast("int")
-
-
 def analytics_refresh_stream(readings_stream: DataFrame, out: str, checkpoint: str, buckets: int = NODE_BUCKETS,
                              trigger: dict | None = None) -> StreamingQuery:
     """Keep clean readings and metric snapshots current as raw readings arrive.

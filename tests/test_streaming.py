@@ -74,10 +74,11 @@ def test_latest_values_stream(spark, tables_dir, scratch_dir):
     run_twice(
         split(updates, src, "update_id"),
         lambda: jobs.latest_value_stream(file_stream(spark, src, catalog.REGISTER_UPDATES, max_files_per_trigger=1),
-                                         f"{scratch_dir}/latest", f"{scratch_dir}/ck", AVAILABLE_NOW),
+                                         f"{scratch_dir}/latest", f"{scratch_dir}/ck", trigger=AVAILABLE_NOW),
     )
     want = registers.latest_values(updates).drop("updates")
-    assert_same(spark.read.parquet(f"{scratch_dir}/latest").toPandas(), want.toPandas(), ["node_id", "register"])
+    got = spark.read.schema(jobs.LATEST_TABLE).parquet(f"{scratch_dir}/latest").drop("node_bucket")
+    assert_same(got.toPandas(), want.toPandas(), ["node_id", "register"])
 
 
 def test_frames_stream_flushes_at_end_of_input(spark, tables_dir, scratch_dir):
