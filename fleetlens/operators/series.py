@@ -78,6 +78,14 @@ def number_rows(
     )
 
 
+def _to_series_pos(item: str) -> Column:
+    """An item (pos within its bucket, value) with pos moved by the bucket's row offset ``_off``."""
+    return F.when(
+        F.col(item).isNotNull(),
+        F.struct((F.col("_off") + F.col(f"{item}.pos")).alias("pos"), F.col(f"{item}.value").alias("value")),
+    )
+
+
 def scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -114,31 +122,17 @@ def scan(
     before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"))
-
-    def shifted(s: str):
-        return F.when(
-            F.col(s).isNotNull(),
-            F.struct((F.col("_off") + F.col(f"{s}.pos")).alias("pos"), F.col(f"{s}.value").alias("value")),
-        )
-
     carry = summary.select(
         *keys, bucket, "_off",
         F.sum("_n").over(Window.partitionBy(*keys)).cast("long").alias(length),
-        F.last(shifted("_last"), ignorenulls=True).over(before).alias("_prev_out"),
-        F.last(shifted("_first"), ignorenulls=True).over(after).alias("_next_out"),
+        F.last(_to_series_pos("_last"), ignorenulls=True).over(before).alias("_prev_out"),
+        F.last(_to_series_pos("_first"), ignorenulls=True).over(after).alias("_next_out"),
     )
     out = rows.join(carry, [*keys, bucket])
-
-    def in_bucket(s: str):
-        return F.when(
-            F.col(s).isNotNull(),
-            F.struct((F.col("_off") + F.col(f"{s}.pos")).alias("pos"), F.col(f"{s}.value").alias("value")),
-        )
-
     return (
         out.withColumn(pos, F.col("_off") + F.col("_rn"))
-        .withColumn(prev, F.coalesce(in_bucket("_prev_in"), F.col("_prev_out")))
-        .withColumn(nxt, F.coalesce(in_bucket("_next_in"), F.col("_next_out")))
+        .withColumn(prev, F.coalesce(_to_series_pos("_prev_in"), F.col("_prev_out")))
+        .withColumn(nxt, F.coalesce(_to_series_pos("_next_in"), F.col("_next_out")))
         .drop("_rn", "_item", "_prev_in", "_next_in", "_off", "_prev_out", "_next_out")
     )
 
