@@ -374,9 +374,13 @@ def analytics_refresh_stream(readings_stream: DataFrame, out: str, checkpoint: s
         history = spark.read.schema(catalog.READINGS + ", node_bucket INT, batch BIGINT").parquet(raw_path)
         history = history.where(F.col("node_bucket").isin(touched)).drop(BATCH_COLUMN)
         history = history.withColumn("value", nan_to_null("value"))
-        clean = reliable_checkpoint(scrub(history.drop("node_bucket")).withColumn("node_bucket", node_bucket("node_id", buckets)))
+        clean = scrub(history.drop("node_bucket")).withColumn("node_bucket", node_bucket("node_id", buckets))
         _replace_buckets(clean, clean_path)
-        metrics = metric_snapshots(clean.drop("node_bucket")).withColumn("node_bucket", node_bucket("node_id", buckets))
+        # Metrics are built from the stored clean rows of the touched buckets: the write
+        # above cuts the lineage, and the partition filter prunes the read.
+        stored_clean = spark.read.schema(catalog.CLEAN + ", node_bucket INT").parquet(clean_path)
+        stored_clean = stored_clean.where(F.col("node_bucket").isin(touched)).drop("node_bucket")
+        metrics = metric_snapshots(stored_clean).withColumn("node_bucket", node_bucket("node_id", buckets))
         _replace_buckets(metrics, metrics_path)
 
     return _start(readings_stream, checkpoint, trigger or {"processingTime": "30 seconds"}, batch_fn=refresh)
