@@ -36,6 +36,7 @@ def low_rpm_under_load(wind_speed: Column | str, rotor_rpm: Column | str, power:
 
 
 def high_nacelle_temp(nacelle_temp: Column | str) -> Column:
+    """Nacelle temperature above 50 °C."""
     return _c(nacelle_temp) > NACELLE_TEMP_MAX
 
 
@@ -46,6 +47,7 @@ def voltage_swing(grid_voltage: Column | str) -> Column:
 
 
 def high_cell_temp(cell_temp: Column | str) -> Column:
+    """Cell temperature above 65 °C."""
     return _c(cell_temp) > CELL_TEMP_MAX
 
 

@@ -52,6 +52,7 @@ def is_wind_id(node_id: Column | str = "node_id") -> Column:
 
 
 def kind_by_id(node_id: Column | str = "node_id") -> Column:
+    """'wind' or 'solar' by the id rule."""
     return F.when(is_wind_id(node_id), F.lit("wind")).otherwise(F.lit("solar"))
 
 

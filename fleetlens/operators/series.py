@@ -35,6 +35,7 @@ def with_bucket(df: DataFrame, ts: str = "ts", seconds: int = DAY_SECONDS, name:
 
 
 def bucket_window(keys: Sequence[str], *order: Column | str, bucket: str = BUCKET) -> WindowSpec:
+    """A window over one (series, bucket), ordered by ``order``."""
     return Window.partitionBy(*keys, bucket).orderBy(*order)
 
 

@@ -68,6 +68,7 @@ def low_power_ratio_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def low_rpm_under_load_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wind frames with strong wind and power but a nearly still rotor."""
     f = clean_frames(spark, tables_dir).where(is_wind_id("node_id"))
     return f.where(rules.low_rpm_under_load("wind_speed", "rotor_rpm", "wind_power")).select(
         "node_id", "ts", "wind_speed", "rotor_rpm", F.col("wind_power").alias("power")
@@ -75,21 +76,25 @@ def low_rpm_under_load_frames(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def high_nacelle_temp_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wind frames with nacelle temperature above 50 °C."""
     f = clean_frames(spark, tables_dir).where(is_wind_id("node_id"))
     return f.where(rules.high_nacelle_temp("nacelle_temp")).select("node_id", "ts", "nacelle_temp")
 
 
 def voltage_swing_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wind frames with grid voltage outside 470-490 V."""
     f = clean_frames(spark, tables_dir).where(is_wind_id("node_id"))
     return f.where(rules.voltage_swing("grid_voltage")).select("node_id", "ts", "grid_voltage")
 
 
 def high_cell_temp_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Solar frames with cell temperature above 65 °C."""
     f = clean_frames(spark, tables_dir).where(~is_wind_id("node_id"))
     return f.where(rules.high_cell_temp("cell_temp")).select("node_id", "ts", "cell_temp")
 
 
 def thermal_mismatch_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Solar frames that are hot although irradiance is low."""
     f = clean_frames(spark, tables_dir).where(~is_wind_id("node_id"))
     return f.where(rules.thermal_mismatch("irradiance", "cell_temp")).select(
         "node_id", "ts", "irradiance", "cell_temp"
@@ -97,6 +102,7 @@ def thermal_mismatch_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def string_failure_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Solar frames with irradiance but almost no string current."""
     f = clean_frames(spark, tables_dir).where(~is_wind_id("node_id"))
     return f.where(rules.string_failure("irradiance", "string_current")).select(
         "node_id", "ts", "irradiance", "string_current"
@@ -128,18 +134,22 @@ def node_flag_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def windowed_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per node and hour: frames and mean unrounded KPIs."""
     return kpis.windowed_kpis(clean_frames(spark, tables_dir))
 
 
 def site_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and UTC day: nodes, frames and mean unrounded KPIs."""
     return kpis.site_daily_kpis(clean_frames(spark, tables_dir), Tables(spark, tables_dir).assets())
 
 
 def fleet_kpis_by_kind_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per kind and hour: nodes, frames, mean KPIs and total measured power."""
     return kpis.fleet_kpis_by_kind(clean_frames(spark, tables_dir))
 
 
 def underperforming_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nodes with the lowest mean performance ratio."""
     return kpis.underperforming_nodes(clean_frames(spark, tables_dir))
 
 
@@ -152,11 +162,13 @@ def kpi_snapshots_rated_by_assets(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def wind_model_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wind frame: modelled rpm, power and nacelle temperature, and residuals."""
     f = fr.pivot_clean(Tables(spark, tables_dir).scrubbed_history()).where(is_wind_id("node_id"))
     return physics.wind_model_residuals(f)
 
 
 def solar_model_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per solar frame: modelled temperature, power, voltage and current, and residuals."""
     f = fr.pivot_clean(Tables(spark, tables_dir).scrubbed_history()).where(~is_wind_id("node_id"))
     return physics.solar_model_residuals(f)
 

@@ -21,30 +21,37 @@ log = logging.getLogger(__name__)
 
 
 def load_metric_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored snapshots with the flag text parsed into lists."""
     return snapshots.load(Tables(spark, tables_dir).metric_history())
 
 
 def flagged_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored snapshots carrying at least one flag."""
     return snapshots.flagged(load_metric_history(spark, tables_dir))
 
 
 def sample_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five distinct flagged snapshots in time order."""
     return snapshots.sample_anomalies(Tables(spark, tables_dir).metric_history())
 
 
 def flag_combination_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each stored flag entry."""
     return snapshots.flag_combination_counts(Tables(spark, tables_dir).metric_history())
 
 
 def single_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each single flag."""
     return snapshots.single_flag_counts(Tables(spark, tables_dir).metric_history())
 
 
 def anomaly_counts_by_node_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per node and UTC day: snapshots, flagged snapshots and their share."""
     return snapshots.anomaly_counts_by_node_day(Tables(spark, tables_dir).metric_history())
 
 
 def latest_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each node's latest known value of each KPI."""
     return snapshots.latest_kpis(Tables(spark, tables_dir).metric_history())
 
 
@@ -65,6 +72,7 @@ def merge_flag_events(spark: SparkSession, tables_dir: str, out: str | None = No
 
 
 def unmatched_flag_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomaly events that match no stored snapshot."""
     t = Tables(spark, tables_dir)
     return snapshots.unmatched_events(t.metric_history(), t.flag_events())
 
@@ -98,10 +106,12 @@ def export_clean_text(spark: SparkSession, tables_dir: str, out: str | None = No
 
 
 def latest_register_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last write of every register."""
     return registers.latest_values(Tables(spark, tables_dir).register_updates())
 
 
 def asset_register_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue register of every active asset, 0.0 where never written."""
     t = Tables(spark, tables_dir)
     return registers.asset_register_reads(t.assets(), registers.latest_values(t.register_updates()))
 

@@ -47,6 +47,7 @@ def read_metric_text(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 
 
 def read_assets(spark: SparkSession, path: str) -> DataFrame:
+    """The asset register."""
     return read_table(spark, path, catalog.ASSETS)
 
 
@@ -57,14 +58,17 @@ def read_register_updates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_poll_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Gateway snapshots of all register values."""
     return read_table(spark, path, catalog.POLL_SNAPSHOTS)
 
 
 def read_flag_events(spark: SparkSession, path: str) -> DataFrame:
+    """Anomaly events waiting to be merged."""
     return read_table(spark, path, catalog.FLAG_EVENTS)
 
 
 def read_telemetry_export(spark: SparkSession, path: str) -> DataFrame:
+    """A site logger's text export, every field as text."""
     return read_table(spark, path, catalog.TELEMETRY_EXPORT)
 
 

@@ -86,6 +86,7 @@ def ingest_snapshot_stream(snapshots_stream: DataFrame, sink: str, checkpoint: s
 
 
 def run_ingest_snapshots(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
+    """Stream a folder's gateway snapshots into raw readings to the end; returns the sink."""
     out = fresh_dir(spark, tables_dir, "stream_ingest_snapshots")
     stream = file_stream(spark, tables_dir, catalog.POLL_SNAPSHOTS, "poll_snapshots.parquet", **source)
     _run_to_end(ingest_snapshot_stream(stream, f"{out}/raw", f"{out}/checkpoint", trigger={"availableNow": True}))
@@ -128,6 +129,7 @@ LATEST_TABLE = "node_id STRING, register INT, ts TIMESTAMP, value DOUBLE, node_b
 
 
 def run_latest_values(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
+    """Stream a folder's register writes to the end; returns the latest-value table."""
     out = fresh_dir(spark, tables_dir, "stream_latest_values")
     stream = file_stream(spark, tables_dir, catalog.REGISTER_UPDATES, "register_updates.parquet", **source)
     _run_to_end(latest_value_stream(stream, f"{out}/latest", f"{out}/checkpoint", trigger={"availableNow": True}))
@@ -149,6 +151,7 @@ def flag_count_stream(events_stream: DataFrame, table: str, checkpoint: str,
 
 
 def run_flag_counts(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
+    """Stream a folder's anomaly events to the end; returns the flag counts."""
     out = fresh_dir(spark, tables_dir, "stream_flag_counts")
     stream = file_stream(spark, tables_dir, catalog.FLAG_EVENTS, "flag_events.parquet", **source)
     _run_to_end(flag_count_stream(stream, f"{out}/counts", f"{out}/checkpoint", {"availableNow": True}))
@@ -165,6 +168,7 @@ def frame_stream(readings: DataFrame, sink: str, checkpoint: str, trigger: dict
 
 
 def run_frames(spark: SparkSession, tables_dir: str, delay: str = "72 hours", **source) -> DataFrame:
+    """Stream a folder's raw readings into frames, flushing at the end; returns the frames."""
     out = fresh_dir(spark, tables_dir, "stream_frames")
     data = file_stream(spark, tables_dir, catalog.READINGS, "readings.parquet", **source)
     src = ClosableStream(spark, data, catalog.READINGS, f"{out}/control")
@@ -185,6 +189,7 @@ def windowed_kpi_stream(clean: DataFrame, sink: str, checkpoint: str, window_min
 
 
 def run_windowed_kpis(spark: SparkSession, tables_dir: str, delay: str = "2 hours", **source) -> DataFrame:
+    """Stream a folder's clean readings into hourly KPIs, flushing at the end."""
     out = fresh_dir(spark, tables_dir, "stream_windowed_kpis")
     data = file_stream(spark, tables_dir, catalog.CLEAN, "scrubbed_history.parquet", **source)
     src = ClosableStream(spark, data, catalog.CLEAN, f"{out}/control")
@@ -296,6 +301,7 @@ def validate_export_stream(export_stream: DataFrame, valid_table: str, quarantin
 
 
 def run_validate_export(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
+    """Stream a folder's text export to the end; returns valid and quarantined rows."""
     out = fresh_dir(spark, tables_dir, "stream_validate_export")
     stream = file_stream(spark, tables_dir, catalog.TELEMETRY_EXPORT, "telemetry_export.parquet", **source)
     _run_to_end(validate_export_stream(stream, f"{out}/raw", f"{out}/quarantine", f"{out}/checkpoint",
@@ -339,6 +345,7 @@ def merge_event_stream(events_stream: DataFrame, table: str, checkpoint: str, di
 
 
 def run_merge_flag_events(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
+    """Copy the stored snapshots, stream the events into them; returns the merged table."""
     out = fresh_dir(spark, tables_dir, "stream_merge_flag_events")
     table = f"{out}/metric_snapshots"
     stored = snapshots.load(read_metric_text(spark, f"{tables_dir.rstrip('/')}/metric_history.parquet"))
@@ -391,6 +398,7 @@ def _replace_buckets(df: DataFrame, path: str) -> None:
 
 
 def run_analytics_refresh(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
+    """Stream a folder's raw readings through the refresh; returns the snapshot table."""
     out = fresh_dir(spark, tables_dir, "stream_analytics_refresh")
     stream = file_stream(spark, tables_dir, catalog.READINGS, "readings.parquet", **source)
     _run_to_end(analytics_refresh_stream(stream, out, f"{out}/checkpoint", trigger={"availableNow": True}))
