@@ -142,3 +142,37 @@ def test_merge_stream_is_replay_safe(spark, tables_dir, scratch_dir):
     for df in (got, want):
         df["anomaly_flags"] = [None if v is None else sorted(v) for v in df["anomaly_flags"]]
     assert_same(got, want, list(got.columns))
+
+
+def test_windowed_kpi_stream_flushes_every_hour(spark, tables_dir, scratch_dir):
+    clean = Tables(spark, tables_dir).scrubbed_history()
+    src = f"{scratch_dir}/in"
+    data = file_stream(spark, src, catalog.CLEAN, max_files_per_trigger=1)
+    closable = ClosableStream(spark, data, catalog.CLEAN, f"{scratch_dir}/control")
+
+    def start():
+        return jobs.windowed_kpi_stream(closable.with_watermark("2 hours"), f"{scratch_dir}/kpis", f"{scratch_dir}/ck",
+                                        trigger=AVAILABLE_NOW)
+
+    run_twice(split(clean, src, "ts"), start)
+    closable.close()
+    start().awaitTermination()
+    got = spark.read.parquet(f"{scratch_dir}/kpis").toPandas()
+    assert_same(got, fleet.windowed_kpis(spark, tables_dir).toPandas(), ["node_id", "window_start"])
+
+
+def test_validate_export_stream_routes_every_row_once(spark, tables_dir, scratch_dir):
+    export = Tables(spark, tables_dir).telemetry_export()
+    src = f"{scratch_dir}/in"
+    run_twice(
+        split(export, src, "row_id"),
+        lambda: jobs.validate_export_stream(file_stream(spark, src, catalog.TELEMETRY_EXPORT, max_files_per_trigger=1),
+                                            f"{scratch_dir}/raw", f"{scratch_dir}/quarantine", f"{scratch_dir}/ck",
+                                            trigger=AVAILABLE_NOW),
+    )
+    valid = spark.read.parquet(f"{scratch_dir}/raw").select("row_id")
+    bad = spark.read.parquet(f"{scratch_dir}/quarantine").select("row_id", "reason")
+    assert valid.count() + bad.count() == export.count()
+    assert valid.union(bad.select("row_id")).distinct().count() == export.count()
+    want = ingest.validate_export(export)
+    assert_same(bad.toPandas(), want.where("NOT valid").select("row_id", "reason").toPandas(), ["row_id"])
