@@ -203,7 +203,7 @@ def run_windowed_kpis(spark: SparkSession, tables_dir: str, delay: str = "2 hour
 
 # ---------------------------------------------------------------- anomalies
 
-ROLLING_STATE = "tail ARRAY<DOUBLE>, last_ts TIMESTAMP"
+ROLLING_STATE = "tail ARRAY<DOUBLE>, last_ts_value BIGINT"
 ROLLING_OUT = "node_id STRING, ts TIMESTAMP, kind STRING, wind_speed DOUBLE, rotor_rpm DOUBLE, nacelle_temp DOUBLE, " \
     "grid_voltage DOUBLE, irradiance DOUBLE, cell_temp DOUBLE, string_current DOUBLE, power DOUBLE, rolling_ratio DOUBLE"
 
@@ -214,10 +214,12 @@ def _rolling_ratio_update(width: int):
     newest ``width - 1`` ratios as state."""
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        tail, last_ts = (list(state.get[0]), state.get[1]) if state.exists else ([], None)
+        tail, last_value = (list(state.get[0]), state.get[1]) if state.exists else ([], None)
         frames = pd.concat(list(batches), ignore_index=True).sort_values("ts", kind="mergesort")
-        if last_ts is not None:
-            frames = frames[frames["ts"] > pd.Timestamp(last_ts)]
+        # The last emitted frame is kept as the integer value of its pandas timestamp, so
+        # the comparison never goes through a time-zone conversion.
+        if last_value is not None:
+            frames = frames[frames["ts"].astype("int64") > last_value]
         if frames.empty:
             return
         ratios = np.array([np.nan if v is None else v for v in tail] + frames["power_ratio"].tolist(), dtype="float64")
@@ -236,7 +238,7 @@ def _rolling_ratio_update(width: int):
             rolling = np.where(count > 0, total / np.where(count > 0, count, 1), np.nan)
         out = frames.drop(columns=["power_ratio"]).assign(rolling_ratio=rolling)
         keep = ratios[-(width - 1):] if width > 1 else ratios[:0]
-        state.update(([None if np.isnan(v) else float(v) for v in keep], frames["ts"].max().to_pydatetime()))
+        state.update(([None if np.isnan(v) else float(v) for v in keep], int(frames["ts"].astype("int64").max())))
         yield out
 
     return update
