@@ -320,6 +320,10 @@ def run_validate_export(spark: SparkSession, tables_dir: str, **source) -> DataF
 
 # ---------------------------------------------------------------- flag merge into stored snapshots
 
+# Most dates one merge batch lists explicitly for partition pruning.
+MAX_LISTED_DATES = 10_000
+
+
 def merge_event_stream(events_stream: DataFrame, table: str, checkpoint: str, discarded_table: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Upsert arriving anomaly events into the stored snapshot table at ``table``.
@@ -336,7 +340,12 @@ def merge_event_stream(events_stream: DataFrame, table: str, checkpoint: str, di
         events = sinks.with_date(batch).persist()
         stored = spark.read.schema(catalog.METRICS + ", date DATE").parquet(table)
         dates = events.select(sinks.DATE_COLUMN).distinct()
-        touched = stored.join(F.broadcast(dates), sinks.DATE_COLUMN, "left_semi").drop(sinks.DATE_COLUMN)
+        if dates.count() <= MAX_LISTED_DATES:
+            # A literal list of dates prunes the stored table to the touched partitions.
+            touched = stored.where(F.col(sinks.DATE_COLUMN).isin([r[0] for r in dates.collect()]))
+        else:
+            touched = stored.join(dates, sinks.DATE_COLUMN, "left_semi")
+        touched = touched.drop(sinks.DATE_COLUMN)
         lost = snapshots.unmatched_events(touched, events.drop(sinks.DATE_COLUMN))
         _write_batch(lost.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("events")), discarded_table, batch_id)
         merged = reliable_checkpoint(snapshots.merge_events(touched, events.drop(sinks.DATE_COLUMN)))
