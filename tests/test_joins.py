@@ -1,0 +1,15 @@
+"""Dimension joins give the same rows whether the dimension is broadcast or shuffled."""
+
+from __future__ import annotations
+
+from fleetlens.operators.joins import join_dimension
+
+
+def test_broadcast_and_shuffled_paths_agree(spark):
+    facts = spark.createDataFrame([(i % 7, i) for i in range(200)], "node INT, v INT")
+    dim = spark.createDataFrame([(k, f"site_{k}") for k in range(5)], "node INT, site STRING")
+    small = join_dimension(facts, dim, "node", "left")
+    large = join_dimension(facts, dim, "node", "left", max_broadcast_rows=0)
+    assert "Broadcast" in small._jdf.queryExecution().executedPlan().toString()
+    assert sorted(small.collect()) == sorted(large.collect())
+    assert large.where("site IS NULL").count() == sum(1 for i in range(200) if i % 7 >= 5)
