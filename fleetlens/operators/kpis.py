@@ -1,4 +1,4 @@
-"""KPI snapshots and their roll-ups over time, sites and kinds.
+"""KPI snapshots, their roll-ups over time, sites and kinds, and daily energy.
 
 Roll-ups pre-aggregate per (node, period) first: the per-node partial sums are
 tiny, so joins with the asset register and regrouping by site or kind move
