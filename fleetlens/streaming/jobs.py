@@ -13,7 +13,6 @@ batch replayed after a restart leaves the same files.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +31,6 @@ from fleetlens.sources import sinks
 from fleetlens.sources.tables import nan_to_null, read_metric_text
 from fleetlens.streaming.sources import ClosableStream, file_stream
 
-log = logging.getLogger(__name__)
 
 BATCH_COLUMN = "batch"
 NODE_BUCKETS = 64
