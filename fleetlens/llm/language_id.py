@@ -147,7 +147,7 @@ def fit_network(texts: list[str], languages: list[str]) -> Network:
 def document_probabilities(network: Network, texts: list[bytes]) -> np.ndarray:
     """Mean language probabilities over all bytes of each text; zeros for a text without words."""
     out = np.zeros((len(texts), len(network.languages)))
-    for offset, some in groups(texts, GROUP_BYTES):
+    for offset, some in groups(texts, GROUP_BYTES) if network.languages else ():
         data, starts = joined([t.lower() for t in some])
         begin, end = spans(data, NOT_SPACE)
         _, which, same = np.unique(span_hashes(data, begin, end), return_index=True, return_inverse=True)
