@@ -169,6 +169,7 @@ def document_probabilities(network: Network, texts: list[bytes]) -> np.ndarray:
 
 def sample_labelled(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> DataFrame:
     """About ``texts`` labelled texts, at most, in equal parts for each language."""
+    labelled = labelled.select("doc_id", "text", "lang")
     counts = labelled.where("lang is not null").groupBy(F.col("lang").alias("known")).agg(F.count("*").alias("n"))
     languages = F.greatest(F.lit(1), F.lit(counts.count()))
     place = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 30)) / float(1 << 30)

@@ -1,13 +1,13 @@
 """Toxic passages by a linear-chain conditional random field over words.
 
 Each word is described by itself and by its beginnings, hashed into a table of weights; two
-states, toxic and not, follow each other along the text.  Forward-backward marginals above
-one half mark the offending spans, and the strongest marginal gives the document's score.
+states, toxic and not, follow each other along the text.  Forward-backward marginals above one
+half mark the offending spans.  A document's score weighs its strongest marginal, the expected
+number of toxic words and their share.
 
-Training labels words from labelled documents: cues (words or beginnings of words) are picked
-one after another, each time the one that explains most toxic documents not yet explained
-and hardly occurs in the others.  The sample is bounded by ``SAMPLE_TEXTS`` texts of at most
-``SAMPLE_CHARACTERS`` characters.  Scoring reads whole texts, in chains of ``CHAIN`` words.
+Training labels words from labelled documents: cues are words or beginnings of words that stand
+in toxic documents, hardly ever in others, and too often for chance.  The sample is bounded by
+``SAMPLE_TEXTS`` texts of at most ``SAMPLE_CHARACTERS`` characters.  Scoring reads whole texts, in chains of ``CHAIN`` words.
 
 Defined results: a NULL or empty text has no spans and the score of a text without toxic
 words.  Without labelled texts all scores are 0.  Repeated rows give equal rows, repeated or
@@ -16,6 +16,7 @@ NULL labels count once or not at all, and other columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,10 +32,9 @@ SAMPLE_CHARACTERS = 8000
 TABLE_BITS = 20
 BEGINNINGS = (4, 5, 6, 7, 8, 9)
 CHAIN = 64
-MAX_CUES = 200
-# A cue must explain this many texts, and as many again for every clean text that has it.
-LEAST_EXPLAINED = 3
-CLEAN_COST = 5
+# Of the surroundings of a cue, at least this share is toxic; by chance, one training in a hundred would find one.
+LEAST_PURE = 0.7
+CHANCE = 0.01
 ROUNDS = 60
 RATE = 0.5
 
@@ -45,8 +45,7 @@ class Tagger:
 
     features: np.ndarray
     changes: np.ndarray
-    slope: float
-    offset: float
+    document: np.ndarray
 
 
 def word_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -61,22 +60,17 @@ def word_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def find_cues(places: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Features that, together, explain the toxic texts and hardly occur in clean ones."""
+    """Features that stand almost only in toxic texts, and too often for chance.
+
+    What counts is in how many different surroundings (next words) a feature occurs, so that
+    near copies of one toxic text prove no more than one.  Chance is a likelihood-ratio test
+    against the share of toxic surroundings, strict enough for the number of features."""
     size = 1 << TABLE_BITS
-    pairs = np.unique(text[:, None] * size + places)
-    owner, feature = pairs // size, pairs % size
-    clean = np.bincount(feature[~toxic[owner]], minlength=size)
-    owner, feature = owner[toxic[owner]], feature[toxic[owner]]
-    cues = []
-    while len(cues) < MAX_CUES and len(feature):
-        gain = np.bincount(feature, minlength=size) - CLEAN_COST * clean
-        best = int(gain.argmax())
-        if gain[best] < LEAST_EXPLAINED:
-            break
-        cues.append(best)
-        left = ~np.isin(owner, owner[feature == best])
-        owner, feature = owner[left], feature[left]
-    return np.array(cues, np.int64)
+    following = np.append(places[1:, 0], 0)[:, None]
+    bad, clean = (np.bincount(np.unique(following[own] * size + places[own]) % size, minlength=size).astype(float) for own in (toxic[text], ~toxic[text]))
+    share, total = (bad.sum() + 1) / (bad.sum() + clean.sum() + 2), np.maximum(bad + clean, 1)
+    surprise = bad * np.log(np.maximum(bad, 1) / (total * share)) + clean * np.log(np.maximum(clean, 1) / (total * (1 - share)))
+    return np.flatnonzero((bad >= LEAST_PURE * total) & (surprise > math.log(size / CHANCE)))
 
 
 def chains(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,12 +105,14 @@ def marginals(scores: np.ndarray, filled: np.ndarray, changes: np.ndarray) -> tu
     return toxic * filled, (joint * filled[1:, :, None, None]).sum(axis=(0, 1))
 
 
-def strongest(probability: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
-    """Log odds of the largest marginal of each text."""
+def summaries(probability: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
+    """What a document's score is made of: its largest marginal, expected toxic words, and their share."""
     most = np.full(count, 1e-6)
     np.maximum.at(most, text, probability)
     most = np.clip(most, 1e-6, 1 - 1e-6)
-    return np.log(most / (1 - most))
+    expected = np.bincount(text, probability, minlength=count)
+    share = expected / np.maximum(np.bincount(text, minlength=count), 1)
+    return np.stack((np.log(most / (1 - most)), np.log(expected + 0.1), np.log(share + 1e-3), np.ones(count)), axis=1)
 
 
 def word_probabilities(tagger: Tagger, places: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -132,7 +128,7 @@ def word_probabilities(tagger: Tagger, places: np.ndarray, text: np.ndarray) ->
 
 def fit_tagger(texts: list[str], toxic: list[bool]) -> Tagger:
     """A tagger fitted by gradient ascent on the likelihood of the word labels."""
-    tagger = Tagger(np.zeros(1 << TABLE_BITS), np.zeros((2, 2)), 0.0, -30.0)
+    tagger = Tagger(np.zeros(1 << TABLE_BITS), np.zeros((2, 2)), np.array([0.0, 0.0, 0.0, -30.0]))
     truth = np.array(toxic, bool)
     if not truth.any():
         return tagger
@@ -145,28 +141,29 @@ def fit_tagger(texts: list[str], toxic: list[bool]) -> Tagger:
     random = np.random.default_rng(0)
     chosen = np.concatenate((np.flatnonzero(positive), random.permutation(others)[: max(1000, int(positive.sum()))]))
     at, filled = at[:, chosen], filled[:, chosen]
-    words, known = at[filled], labels[at] & filled
+    words, known = places[at[filled]], labels[at] & filled
+    scores = np.zeros(at.shape)
     both = filled[1:]
     seen = np.array([[(both & (known[:-1] == a) & (known[1:] == b)).sum() for b in (0, 1)] for a in (0, 1)], float)
     squares, change_squares = np.full(1 << TABLE_BITS, 1e-8), np.full((2, 2), 1e-8)
     for _ in range(ROUNDS):
-        probability, changes = marginals(tagger.features[places].sum(axis=1)[at], filled, tagger.changes)
+        scores[filled] = tagger.features[words].sum(axis=1)
+        probability, changes = marginals(scores, filled, tagger.changes)
         error = (known - probability)[filled]
-        slope = np.bincount(places[words].ravel(), np.repeat(error, places.shape[1]), minlength=1 << TABLE_BITS) - 1e-3 * tagger.features
+        slope = np.bincount(words.ravel(), np.repeat(error, places.shape[1]), minlength=1 << TABLE_BITS) - 1e-3 * tagger.features
         squares += slope * slope
         tagger.features += RATE * slope / np.sqrt(squares)
         slope = seen - changes - 1e-3 * tagger.changes
         change_squares += slope * slope
         tagger.changes += RATE * slope / np.sqrt(change_squares)
-    # The document score is a logistic function of the strongest marginal.
-    x = strongest(word_probabilities(tagger, places, text), text, len(texts))
-    design = np.stack((x, np.ones_like(x)), axis=1)
-    line = np.zeros(2)
+    # The document score is a logistic function of the document's summaries.
+    design = summaries(word_probabilities(tagger, places, text), text, len(texts))
+    line = np.zeros(design.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ line, -30, 30)))
-        slope = design.T @ (truth - p) - 0.01 * line
-        line += np.linalg.solve(design.T @ (design * (p * (1 - p))[:, None]) + 0.01 * np.eye(2), slope)
-    tagger.slope, tagger.offset = map(float, line)
+        slope = design.T @ (truth - p) - 0.1 * line
+        line += np.linalg.solve(design.T @ (design * (p * (1 - p))[:, None]) + 0.1 * np.eye(len(line)), slope)
+    tagger.document = line
     return tagger
 
 
@@ -176,8 +173,8 @@ def tag_texts(tagger: Tagger, texts: list[bytes]) -> tuple[np.ndarray, list[list
     for _, some in groups(texts):
         places, text, begin, end, data = word_features(some)
         probability = word_probabilities(tagger, places, text)
-        x = strongest(probability, text, len(some))
-        scores.append(1 / (1 + np.exp(-np.clip(tagger.slope * x + tagger.offset, -30, 30))))
+        x = summaries(probability, text, len(some)) @ tagger.document
+        scores.append(1 / (1 + np.exp(-np.clip(x, -30, 30))))
         marked: list[list[tuple[int, int]]] = [[] for _ in some]
         toxic = np.flatnonzero(probability >= 0.5)
         if len(toxic):
@@ -198,6 +195,7 @@ def tag_texts(tagger: Tagger, texts: list[bytes]) -> tuple[np.ndarray, list[list
 
 def sample_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """At most ``SAMPLE_TEXTS`` different labelled texts, toxic ones first up to one half."""
+    docs = docs.select("doc_id", "text")
     known = labels.where("toxic is not null").groupBy(F.col("doc_id").alias("labelled")).agg(F.max("toxic").alias("toxic"))
     short = docs.where(F.length("text").between(1, SAMPLE_CHARACTERS)).select("doc_id", F.xxhash64("text").alias("same"))
     drawn = short.join(known, F.col("doc_id") == F.col("labelled")).groupBy("same").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("chosen"))
