@@ -7,7 +7,9 @@ number of toxic words and their share.
 
 Training labels words from labelled documents: cues are words or beginnings of words that stand
 in toxic documents, hardly ever in others, and too often for chance.  The sample is bounded by
-``SAMPLE_TEXTS`` texts of at most ``SAMPLE_CHARACTERS`` characters.  Scoring reads whole texts, in chains of ``CHAIN`` words.
+``SAMPLE_TEXTS`` texts of at most ``SAMPLE_CHARACTERS`` characters, weights by
+``SAMPLE_CHAINS``; of near copies in it, one is used.  Scoring reads whole texts, in chains of
+``CHAIN`` words.
 
 Defined results: a NULL or empty text has no spans and the score of a text without toxic
 words.  Without labelled texts all scores are 0.  Repeated rows give equal rows, repeated or
@@ -25,13 +27,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.text import ALPHANUMERIC, groups, joined, keyed_texts, span_hashes, spans, utf8
+from fleetlens.llm.text import ALPHANUMERIC, groups, joined, keyed_texts, mixed, run_hashes, span_hashes, spans, utf8
 
 SAMPLE_TEXTS = 6000
 SAMPLE_CHARACTERS = 8000
+SAMPLE_CHAINS = 4000
+COPY_WORDS = 5
+MIN_HASHES = 4
 TABLE_BITS = 20
 BEGINNINGS = (4, 5, 6, 7, 8, 9)
 CHAIN = 64
+BLOCK = 4096  # chains worked on at a time
 # Of the surroundings of a cue, at least this share is toxic; by chance, one training in a hundred would find one.
 LEAST_PURE = 0.7
 CHANCE = 0.01
@@ -52,11 +58,28 @@ def word_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """Places in the weight table (words, features), the text of each word, and where words lie."""
     data, starts = joined([t.lower() for t in texts])
     begin, end = spans(data, ALPHANUMERIC)
-    columns = [span_hashes(data, begin, end)]
-    for n in BEGINNINGS:
-        columns.append(span_hashes(data, begin, np.minimum(begin + n, end)) + np.uint64(n))
-    places = np.stack(columns, axis=1) >> np.uint64(64 - TABLE_BITS)
-    return places.astype(np.int64), np.searchsorted(starts, begin, side="right") - 1, begin, end, data
+    places = np.empty((len(begin), 1 + len(BEGINNINGS)), np.int32)
+    places[:, 0] = span_hashes(data, begin, end) >> np.uint64(64 - TABLE_BITS)
+    for i, n in enumerate(BEGINNINGS, 1):
+        places[:, i] = (span_hashes(data, begin, np.minimum(begin + n, end)) + np.uint64(n << 60)) >> np.uint64(64 - TABLE_BITS)
+    return places, np.searchsorted(starts, begin, side="right") - 1, begin, end, data
+
+
+def without_copies(texts: list[bytes]) -> np.ndarray:
+    """Which texts to keep so that near copies hardly remain: those that share no min-hash with an earlier one."""
+    kept, seen = np.ones(len(texts), bool), set()
+    for first, some in groups(texts):
+        data, starts = joined([t.lower() for t in some])
+        begin, end = spans(data, ALPHANUMERIC)
+        edge = np.searchsorted(begin, starts)
+        words = span_hashes(data, begin, end)
+        for i, (a, b) in enumerate(zip(edge, edge[1:])):
+            runs = run_hashes(words[a:b], COPY_WORDS)
+            if len(runs):
+                least = {(k, int(mixed(runs * np.uint64(2 * k + 1)).min())) for k in range(MIN_HASHES)}
+                kept[first + i] = not least & seen
+                seen |= least
+    return kept
 
 
 def find_cues(places: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -66,8 +89,11 @@ def find_cues(places: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.nda
     near copies of one toxic text prove no more than one.  Chance is a likelihood-ratio test
     against the share of toxic surroundings, strict enough for the number of features."""
     size = 1 << TABLE_BITS
-    following = np.append(places[1:, 0], 0)[:, None]
-    bad, clean = (np.bincount(np.unique(following[own] * size + places[own]) % size, minlength=size).astype(float) for own in (toxic[text], ~toxic[text]))
+    following = np.append(places[1:, 0], 0).astype(np.int64) * size
+    bad, clean = np.zeros(size), np.zeros(size)
+    for counts, own in ((bad, toxic[text]), (clean, ~toxic[text])):
+        for column in places.T:
+            counts += np.bincount(np.unique(following[own] + column[own]) % size, minlength=size)
     share, total = (bad.sum() + 1) / (bad.sum() + clean.sum() + 2), np.maximum(bad + clean, 1)
     surprise = bad * np.log(np.maximum(bad, 1) / (total * share)) + clean * np.log(np.maximum(clean, 1) / (total * (1 - share)))
     return np.flatnonzero((bad >= LEAST_PURE * total) & (surprise > math.log(size / CHANCE)))
@@ -120,26 +146,31 @@ def word_probabilities(tagger: Tagger, places: np.ndarray, text: np.ndarray) ->
     if not len(text):
         return np.zeros(0)
     at, filled = chains(text)
-    scores = tagger.features[places].sum(axis=1)
+    scores = sum(tagger.features[column] for column in places.T)
     out = np.zeros(len(text))
-    out[at[filled]] = marginals(scores[at], filled, tagger.changes)[0][filled]
+    for first in range(0, at.shape[1], BLOCK):
+        own, shown = at[:, first : first + BLOCK], filled[:, first : first + BLOCK]
+        out[own[shown]] = marginals(scores[own], shown, tagger.changes)[0][shown]
     return out
 
 
 def fit_tagger(texts: list[str], toxic: list[bool]) -> Tagger:
     """A tagger fitted by gradient ascent on the likelihood of the word labels."""
     tagger = Tagger(np.zeros(1 << TABLE_BITS), np.zeros((2, 2)), np.array([0.0, 0.0, 0.0, -30.0]))
-    truth = np.array(toxic, bool)
+    encoded = [t.encode() for t in texts]
+    kept = without_copies(encoded)
+    encoded, truth = [t for t, k in zip(encoded, kept) if k], np.array(toxic, bool)[kept]
     if not truth.any():
         return tagger
-    places, text, *_ = word_features([t.encode() for t in texts])
-    labels = np.isin(places, find_cues(places, text, truth)).any(axis=1)
+    places, text, *_ = word_features(encoded)
+    is_cue = np.zeros(1 << TABLE_BITS, bool)
+    is_cue[find_cues(places, text, truth)] = True
+    labels = is_cue[places].any(axis=1)
     at, filled = chains(text)
-    # All chains with a toxic word and as many others, at least a thousand.
+    # Equal numbers of chains with and without a toxic word, drawn at random.
     positive = (labels[at] & filled).any(axis=0)
-    others = np.flatnonzero(~positive)
     random = np.random.default_rng(0)
-    chosen = np.concatenate((np.flatnonzero(positive), random.permutation(others)[: max(1000, int(positive.sum()))]))
+    chosen = np.concatenate([random.permutation(np.flatnonzero(own))[: SAMPLE_CHAINS // 2] for own in (positive, ~positive)])
     at, filled = at[:, chosen], filled[:, chosen]
     words, known = places[at[filled]], labels[at] & filled
     scores = np.zeros(at.shape)
@@ -157,7 +188,7 @@ def fit_tagger(texts: list[str], toxic: list[bool]) -> Tagger:
         change_squares += slope * slope
         tagger.changes += RATE * slope / np.sqrt(change_squares)
     # The document score is a logistic function of the document's summaries.
-    design = summaries(word_probabilities(tagger, places, text), text, len(texts))
+    design = summaries(word_probabilities(tagger, places, text), text, len(encoded))
     line = np.zeros(design.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ line, -30, 30)))

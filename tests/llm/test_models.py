@@ -81,10 +81,9 @@ def test_toxicity_of_held_out_documents(spark):
 
 def test_toxic_spans_lie_on_the_words(spark):
     # Made-up insults: invented words stand in for real ones.
-    insults = [f"Ärger: you {w} blorgface and go" for w in ("utter", "poor", "big", "sad", "odd")] * 8
-    clean = [f"Später we {w} the garden and go" for w in ("water", "see", "like", "dig", "plant")] * 8
-    insults = [f"{t} {i}" for i, t in enumerate(insults)]
-    clean = [f"{t} {i}" for i, t in enumerate(clean)]
+    words = [f"{a}{b}" for a in "bcdfg" for b in ("ald", "end", "ing", "ost", "ump", "yrn", "ark", "elm")]
+    insults = [f"Ärger: you {a} blorgface {b} and go" for a, b in zip(words, words[1:] + words)]
+    clean = [f"Später we {a} the garden {b} and go" for a, b in zip(words, words[2:] + words)]
     docs = documents(spark, insults + clean)
     labels = docs.select("doc_id", (F.col("doc_id") <= len(insults)).cast("int").alias("toxic"))
     rows = toxicity.score_toxicity(docs, docs, labels).join(docs.select("doc_id", "text"), "doc_id").collect()
