@@ -67,7 +67,9 @@ def combine_flags(*named_rules: tuple[str, Column]) -> Column:
 
 
 # A JSON array whose every element is a JSON string (escapes allowed), nothing else.
-_STRING_ARRAY = r'^\s*\[\s*(?:"(?:[^"\\]|\\.)*"\s*(?:,\s*"(?:[^"\\]|\\.)*"\s*)*)?\]\s*$'
+# Possessive quantifiers keep matching free of recursion, however long an entry is.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_ARRAY = rf'^\s*+\[\s*+(?:{_STRING}\s*+(?:,\s*+{_STRING}\s*+)*+)?\]\s*+\z'
 
 
 def parse_flag_list(text: Column | str) -> Column:

@@ -72,7 +72,7 @@ def iso_text(ts: Column | str, sep: str = "T", offset: str = "+0000") -> Column:
 # Stored time texts: ISO date, 'T' or one space, time with an optional 1-6 digit
 # fraction, and a UTC offset written +00:00 or +0000.
 ISO_UTC_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?(\+00:00|\+0000)$"
+    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?(\+00:00|\+0000)\z"
 )
 
 

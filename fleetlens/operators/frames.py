@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from fleetlens import catalog
 from fleetlens.functions import kpi
 from fleetlens.functions.registers import base, is_wind_id
-from fleetlens.operators.joins import join_dimension
 
 FRAME_KEYS = ["node_id", "ts"]
 
@@ -71,7 +70,7 @@ def classify_nodes(nodes: DataFrame, assets: DataFrame | None = None) -> DataFra
         F.col("rated_kw").alias("_asset_rated"),
         F.lit(True).alias("_registered"),
     )
-    joined = join_dimension(nodes, a, "node_id", "left")
+    joined = nodes.join(a, "node_id", "left")
     kind = F.coalesce(F.col("_asset_kind"), F.when(is_wind_id("node_id"), "wind").otherwise("solar"))
     default = F.when(kind == "wind", F.lit(catalog.DEFAULT_RATED_KW["wind"])).otherwise(
         F.lit(catalog.DEFAULT_RATED_KW["solar"])

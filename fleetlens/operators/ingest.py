@@ -44,9 +44,9 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 # Text-export field formats.
-_REGISTER = r"^[0-9]+$"
-_VALUE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_QUALITY = r"^[0-9]+$"
+_REGISTER = r"^[0-9]+\z"
+_VALUE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_QUALITY = r"^[0-9]+\z"
 
 
 def validate_export(export: DataFrame, keep_text: bool = False) -> DataFrame:

@@ -37,9 +37,12 @@ def latest_values(updates: DataFrame, as_of=None) -> DataFrame:
 
 
 def asset_register_reads(assets: DataFrame, latest: DataFrame) -> DataFrame:
-    """Every catalogue register of every active numbered asset, 0.0 where never written."""
+    """Every catalogue register of every active numbered asset, 0.0 where never written.
+
+    A node whose number puts its registers beyond the INT range has none."""
     nodes = assets.where(F.col("status") == "active").select("node_id", node_number("node_id").alias("_num"))
-    nodes = nodes.where(F.col("_num").isNotNull())
+    highest = (2**31 - 1 - max(catalog.SOLAR_BASES)) // catalog.REGISTER_STRIDE
+    nodes = nodes.where(F.col("_num") <= highest)
     bases = F.when(is_wind_id("node_id"), F.array(*[F.lit(b) for b in catalog.WIND_BASES])).otherwise(
         F.array(*[F.lit(b) for b in catalog.SOLAR_BASES])
     )

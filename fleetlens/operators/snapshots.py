@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.flags import parse_flag_list
 from fleetlens.functions.time import utc_date
-from fleetlens.operators.joins import join_dimension
 
 KPI_COLUMNS = ["performance_ratio", "capacity_factor", "availability"]
 METRIC_COLUMNS = ["ts", "node_id", "window_minutes", *KPI_COLUMNS, "anomaly_flags"]
@@ -80,7 +79,7 @@ def merge_events(metrics: DataFrame, events: DataFrame) -> DataFrame:
     empty; an unmatched row keeps its list.  New strings are added in ascending
     order; events without a snapshot are dropped.  Merging again changes nothing.
     """
-    joined = join_dimension(metrics, event_lists(events), ["node_id", "ts"], "left")
+    joined = metrics.join(event_lists(events), ["node_id", "ts"], "left")
     base = F.coalesce(F.col("anomaly_flags"), F.array().cast("array<string>"))
     added = F.filter("_new", lambda x: ~F.array_contains(base, x))
     merged = F.when(F.col("_new").isNull(), F.col("anomaly_flags")).otherwise(F.concat(base, added))
@@ -94,6 +93,6 @@ def unmatched_events(metrics: DataFrame, events: DataFrame) -> DataFrame:
     keys first, so the snapshot table is filtered in place rather than shuffled whole.
     """
     event_keys = events.select("node_id", "ts").distinct()
-    matched = join_dimension(metrics.select("node_id", "ts"), event_keys, ["node_id", "ts"], "left_semi").distinct()
+    matched = metrics.select("node_id", "ts").join(event_keys, ["node_id", "ts"], "left_semi").distinct()
     lost = events.join(matched, ["node_id", "ts"], "left_anti")
     return lost.groupBy("node_id", "ts", "flags").agg(F.count(F.lit(1)).alias("copies"))

@@ -33,10 +33,10 @@ def flagged_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_snapshot_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Store one rounded metric snapshot per clean frame, partitioned by UTC date.
 
-    Rewrites replace only the dates covered, so a rerun adds no rows.  Returns the stored table.
+    The table follows its input: a rerun replaces it.  Returns the stored table.
     """
     out = out or job_dir(spark, tables_dir, "metric_snapshots")
-    sinks.write_by_date(kpis.kpi_snapshots(clean_frames(spark, tables_dir)), out)
+    sinks.replace_by_date(kpis.kpi_snapshots(clean_frames(spark, tables_dir)), out)
     return sinks.read_back(spark, out, catalog.METRICS)
 
 
@@ -113,7 +113,7 @@ def anomaly_events(spark: SparkSession, tables_dir: str, out: str | None = None)
     """Evaluate the seven rules on every clean frame; store and return the flagged frames."""
     out = out or job_dir(spark, tables_dir, "anomaly_events")
     events = anomaly.detect(anomaly.with_flags(anomaly.with_rolling(clean_frames(spark, tables_dir))))
-    sinks.write_by_date(events, out)
+    sinks.replace_by_date(events, out)
     return sinks.read_back(spark, out, "node_id STRING, ts TIMESTAMP, flags STRING")
 
 

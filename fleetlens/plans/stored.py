@@ -4,13 +4,15 @@ gateway snapshots and text exports."""
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import catalog
 from fleetlens.functions.flags import flags_json, parse_flag_list
-from fleetlens.functions.time import iso_text
+from fleetlens.functions.time import iso_text, utc_date
 from fleetlens.operators import ingest, registers, snapshots
 from fleetlens.operators.cleaning import first_deliveries
 from fleetlens.session import job_dir, reliable_checkpoint
@@ -90,7 +92,7 @@ def export_metric_text(spark: SparkSession, tables_dir: str, out: str | None = N
     """Write metric snapshots as CSV text in the stored form; returns the rows written."""
     text = metric_text(Tables(spark, tables_dir).metric_history())
     out = out or job_dir(spark, tables_dir, "metric_text")
-    sinks.overwrite(text, out, "csv", header="true")
+    sinks.overwrite(text, out, "csv", header="true", escape='"')
     return text
 
 
@@ -101,7 +103,7 @@ def export_clean_text(spark: SparkSession, tables_dir: str, out: str | None = No
         iso_text("ts", "T", "+0000").alias("ts_text"), "node_id", "register", "value", "quality", "scrubbed"
     )
     out = out or job_dir(spark, tables_dir, "clean_text")
-    sinks.overwrite(text, out, "csv", header="true")
+    sinks.overwrite(text, out, "csv", header="true", escape='"')
     return text
 
 
@@ -144,11 +146,22 @@ def hourly_held_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Append the rows whose ``keys`` are not yet in the date-partitioned table at ``path``."""
+    """Append the rows whose ``keys`` (NULL equals NULL) are not yet in the table at ``path``.
+
+    Rows with a ``ts`` are partitioned by date, and only their own dates are searched."""
+    dated = "ts" in rows.columns
     if sinks.path_exists(spark, path):
-        seen = spark.read.parquet(path).select(*keys).distinct()
-        rows = rows.join(seen, keys, "left_anti")
-    sinks.append_by_date(rows, path)
+        seen = spark.read.parquet(path)
+        if dated:
+            first, last = rows.agg(F.min(utc_date("ts")), F.max(utc_date("ts"))).first()
+            seen = seen.where(F.col(sinks.DATE_COLUMN).between(F.lit(first), F.lit(last)))
+        seen = seen.select(*(F.col(k).alias(f"seen_{k}") for k in keys)).distinct()
+        same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"seen_{k}")) for k in keys))
+        rows = rows.join(seen, same, "left_anti")
+    if dated:
+        sinks.append_by_date(rows, path)
+    else:
+        rows.write.mode("append").parquet(path)
     return rows
 
 
@@ -161,12 +174,15 @@ def ingest_snapshots(spark: SparkSession, tables_dir: str, out: str | None = Non
 
 
 def validate_telemetry_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Type a site logger's text export; valid rows are appended to raw readings (once per
-    row_id) and malformed rows, with their text and reason, replace the quarantine table."""
+    """Type a site logger's text export; valid rows are appended to raw readings, and malformed
+    rows, with their text and reason, to a quarantine table.
+
+    Every export numbers its rows anew, so a row is known by its number and content: validating
+    an export again adds nothing."""
     checked = reliable_checkpoint(ingest.validate_export(Tables(spark, tables_dir).telemetry_export(), keep_text=True))
     out = out or job_dir(spark, tables_dir, "export_validation")
     valid = checked.where("valid").select("row_id", "ts", "node_id", "register", "value", "quality")
-    append_new(spark, valid, f"{out}/raw", ["row_id"])
+    append_new(spark, valid, f"{out}/raw", valid.columns)
     bad = checked.where(~F.col("valid")).select("row_id", *[c for c in checked.columns if c.startswith("text_")], "reason")
-    sinks.overwrite(bad, f"{out}/quarantine")
+    append_new(spark, bad, f"{out}/quarantine", bad.columns)
     return checked.select("row_id", "ts", "node_id", "register", "value", "quality", "valid", "reason")

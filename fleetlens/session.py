@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,19 +62,14 @@ def output_root(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, source_dir: str, job: str) -> str:
     """A stable folder for one job over one input folder, so reruns land on the same tables."""
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir.rstrip("/") if ":" in source_dir else os.path.abspath(source_dir)
+    key = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{output_root(spark)}/{key}/{job}"
 
 
 def fresh_dir(spark: SparkSession, source_dir: str, job: str) -> str:
     """A new, unused folder for one run of a job (streaming checkpoints and sinks)."""
-    base = job_dir(spark, source_dir, job)
-    if base.startswith("/") or base.startswith("file:"):
-        local = base[len("file:"):] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix="run-", dir=local)
-    jvm_path = spark.sparkContext._jvm.java.util.UUID.randomUUID().toString()
-    return f"{base}/run-{jvm_path}"
+    return f"{job_dir(spark, source_dir, job)}/run-{uuid.uuid4().hex}"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -36,6 +36,13 @@ def write_by_date(df: DataFrame, path: str, ts: str = "ts", fmt: str = "parquet"
     )
 
 
+def replace_by_date(df: DataFrame, path: str, ts: str = "ts") -> None:
+    """Replace the whole date-partitioned table, so that no date keeps rows of an earlier run."""
+    with_date(df, ts).hint("rebalance", DATE_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        DATE_COLUMN
+    ).parquet(path)
+
+
 def append_by_date(df: DataFrame, path: str, ts: str = "ts") -> None:
     """Append rows to a date-partitioned table (callers make appends idempotent)."""
     with_date(df, ts).hint("rebalance", DATE_COLUMN).write.mode("append").partitionBy(DATE_COLUMN).parquet(path)

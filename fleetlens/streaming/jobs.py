@@ -13,14 +13,9 @@ batch replayed after a restart leaves the same files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from fleetlens import catalog
 from fleetlens.operators import anomaly, frames as fr, ingest, kpis, snapshots
@@ -33,6 +28,8 @@ from fleetlens.streaming.sources import ClosableStream, file_stream
 
 
 BATCH_COLUMN = "batch"
+RAW_COLUMNS = ["snap_id", "ts", "node_id", "register", "value", "quality"]
+EVENTS = "node_id STRING, ts TIMESTAMP, flags STRING"
 NODE_BUCKETS = 64
 
 
@@ -62,6 +59,20 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _staged(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """The rows that a batch puts into ``table``, kept beside it until the next batch but one.
+
+    Replacing partitions is not atomic.  A batch replayed after a crash takes its rows from
+    here instead of working them out from a damaged table."""
+    spark, path = rows.sparkSession, f"{table.rstrip('/')}-staged/{batch_id % 2}"
+    if sinks.path_exists(spark, f"{path}/_SUCCESS"):
+        held = spark.read.schema(f"{rows.schema.toDDL()}, {BATCH_COLUMN} BIGINT").parquet(path)
+        if not held.where(F.col(BATCH_COLUMN) == batch_id).isEmpty():
+            return held.drop(BATCH_COLUMN)
+    rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -71,16 +82,30 @@ def _run_to_end(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------- snapshots to raw readings
 
 def ingest_snapshot_stream(snapshots_stream: DataFrame, sink: str, checkpoint: str,
-                           resend_delay: str = "10 minutes",
                            trigger: dict | None = None) -> StreamingQuery:
-    """Flatten arriving gateway snapshots into raw readings partitioned by UTC date.
+    """Flatten arriving gateway snapshots into raw readings partitioned by UTC date and batch.
 
-    A snapshot resent within ``resend_delay`` (same snap_id) is written once.
+    A snapshot is stored once, however late it first arrives and however often it is resent:
+    its id is looked up among the stored rows of the batch's dates.  A replayed batch ignores
+    its own earlier rows and replaces them.
     """
-    rows = ingest.explode_snapshots(snapshots_stream.withWatermark("ts", resend_delay))
-    rows = rows.dropDuplicatesWithinWatermark(ingest.SNAPSHOT_KEYS)
-    return _start(sinks.with_date(rows), checkpoint, trigger or {"processingTime": "5 seconds"},
-                  path=sink, partition_by=[sinks.DATE_COLUMN])
+    partitions = [sinks.DATE_COLUMN, BATCH_COLUMN]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived = sinks.with_date(batch.dropDuplicates(["snap_id"])).persist()
+        first, last = arrived.agg(F.min(sinks.DATE_COLUMN), F.max(sinks.DATE_COLUMN)).first()
+        new = arrived
+        if sinks.path_exists(spark, sink):
+            held = spark.read.schema(f"{catalog.RAW_INGEST}, {sinks.DATE_COLUMN} DATE, {BATCH_COLUMN} BIGINT").parquet(sink)
+            held = held.where(F.col(sinks.DATE_COLUMN).between(F.lit(first), F.lit(last)) & (F.col(BATCH_COLUMN) < batch_id))
+            new = arrived.join(held.select("snap_id").distinct(), "snap_id", "left_anti")
+        rows = reliable_checkpoint(ingest.flatten_snapshots(new))
+        (sinks.with_date(rows).withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(sink))
+        arrived.unpersist()
+
+    return _start(snapshots_stream, checkpoint, trigger or {"processingTime": "5 seconds"}, batch_fn=store)
 
 
 def run_ingest_snapshots(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
@@ -88,7 +113,7 @@ def run_ingest_snapshots(spark: SparkSession, tables_dir: str, **source) -> Data
     out = fresh_dir(spark, tables_dir, "stream_ingest_snapshots")
     stream = file_stream(spark, tables_dir, catalog.POLL_SNAPSHOTS, "poll_snapshots.parquet", **source)
     _run_to_end(ingest_snapshot_stream(stream, f"{out}/raw", f"{out}/checkpoint", trigger={"availableNow": True}))
-    return sinks.read_back(spark, f"{out}/raw", catalog.RAW_INGEST)
+    return spark.read.schema(catalog.RAW_INGEST).parquet(f"{out}/raw").select(*RAW_COLUMNS)
 
 
 # ---------------------------------------------------------------- latest register values
@@ -116,8 +141,8 @@ def latest_value_stream(updates_stream: DataFrame, table: str, checkpoint: str,
             if sinks.path_exists(spark, table):
                 held = spark.read.schema(LATEST_TABLE).parquet(table).where(F.col("node_bucket").isin(touched))
                 rows = held.join(changed.select("node_id", "register"), ["node_id", "register"], "left_anti")
-                rows = reliable_checkpoint(rows.unionByName(changed))
-            _replace_buckets(rows, table)
+                rows = rows.unionByName(changed)
+            _replace_buckets(_staged(rows, table, batch_id), table)
         changed.unpersist()
 
     return _start(latest, checkpoint, trigger or {"processingTime": "1 second"}, mode="update", batch_fn=publish)
@@ -153,7 +178,7 @@ def run_flag_counts(spark: SparkSession, tables_dir: str, **source) -> DataFrame
     out = fresh_dir(spark, tables_dir, "stream_flag_counts")
     stream = file_stream(spark, tables_dir, catalog.FLAG_EVENTS, "flag_events.parquet", **source)
     _run_to_end(flag_count_stream(stream, f"{out}/counts", f"{out}/checkpoint", {"availableNow": True}))
-    return spark.read.parquet(f"{out}/counts")
+    return spark.read.schema("flag STRING, events BIGINT").parquet(f"{out}/counts")
 
 
 # ---------------------------------------------------------------- frames
@@ -201,85 +226,44 @@ def run_windowed_kpis(spark: SparkSession, tables_dir: str, delay: str = "2 hour
 
 # ---------------------------------------------------------------- anomalies
 
-ROLLING_STATE = "tail ARRAY<DOUBLE>, last_ts_value BIGINT"
-ROLLING_OUT = "node_id STRING, ts TIMESTAMP, kind STRING, wind_speed DOUBLE, rotor_rpm DOUBLE, nacelle_temp DOUBLE, " \
-    "grid_voltage DOUBLE, irradiance DOUBLE, cell_temp DOUBLE, string_current DOUBLE, power DOUBLE, rolling_ratio DOUBLE"
-
-
-def _rolling_ratio_update(width: int):
-    """Per node: order new frames by ts, drop any not after the last emitted frame, and
-    extend the mean of non-null ratios over the last ``width`` frames, keeping the
-    newest ``width - 1`` ratios as state."""
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        tail, last_value = (list(state.get[0]), state.get[1]) if state.exists else ([], None)
-        frames = pd.concat(list(batches), ignore_index=True).sort_values("ts", kind="mergesort")
-        # The last emitted frame is kept as the integer value of its pandas timestamp, so
-        # the comparison never goes through a time-zone conversion.
-        if last_value is not None:
-            frames = frames[frames["ts"].astype("int64") > last_value]
-        if frames.empty:
-            return
-        ratios = np.array([np.nan if v is None else v for v in tail] + frames["power_ratio"].tolist(), dtype="float64")
-        n = len(frames)
-        start = len(tail)
-        total = np.zeros(n)
-        count = np.zeros(n)
-        for back in range(width - 1, -1, -1):  # oldest to newest, the order Spark sums a frame in
-            idx = np.arange(start, start + n) - back
-            ok = idx >= 0
-            vals = np.where(ok, ratios[np.clip(idx, 0, None)], np.nan)
-            have = ~np.isnan(vals)
-            total = total + np.where(have, vals, 0.0)
-            count = count + have
-        with np.errstate(invalid="ignore", divide="ignore"):
-            rolling = np.where(count > 0, total / np.where(count > 0, count, 1), np.nan)
-        out = frames.drop(columns=["power_ratio"]).assign(rolling_ratio=rolling)
-        keep = ratios[-(width - 1):] if width > 1 else ratios[:0]
-        state.update(([None if np.isnan(v) else float(v) for v in keep], int(frames["ts"].astype("int64").max())))
-        yield out
-
-    return update
-
-
-def anomaly_stream(frames_stream: DataFrame, sink: str, checkpoint: str, width: int = catalog.ROLLING_WINDOW,
+def anomaly_stream(frames_stream: DataFrame, sink: str, tails: str, checkpoint: str, width: int = catalog.ROLLING_WINDOW,
                    trigger: dict | None = None) -> StreamingQuery:
     """Evaluate the rules on complete frames as they arrive; append flagged frames.
 
-    Each node's last ``width - 1`` power ratios live in state, so the rolling ratio
-    continues across micro-batches and restarts.
+    No batch may hold frames older than those of an earlier batch, as is so for frames that a
+    watermark lets go.  The last ``width - 1`` frames of every node are kept under ``tails``
+    and go before the next batch, so rolling ratios do not depend on how input is cut into
+    batches.  Two versions take turns: a replayed batch finds the one it started from.
     """
-    f = fr.with_kpis(fr.classify_by_id(frames_stream)).select(
-        "node_id", "ts", "kind", "wind_speed", "rotor_rpm", "nacelle_temp", "grid_voltage",
-        "irradiance", "cell_temp", "string_current", "power", "power_ratio",
-    )
-    rolled = f.groupBy("node_id").applyInPandasWithState(
-        _rolling_ratio_update(width), ROLLING_OUT, ROLLING_STATE, "append", "NoTimeout"
-    )
-    events = anomaly.detect(rolled)
-    return _start(events, checkpoint, trigger or {"processingTime": "30 seconds"}, path=sink)
+    columns = ["node_id", "ts", *catalog.FRAME_SIGNALS]
+    newest_first = Window.partitionBy("node_id").orderBy(F.desc("ts"))
+
+    def evaluate(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*columns, F.lit(True).alias("new"))
+        before = f"{tails}/{(batch_id + 1) % 2}"
+        if sinks.path_exists(spark, before):
+            rows = rows.unionByName(spark.read.schema(catalog.FRAMES).parquet(before).select(*columns, F.lit(False).alias("new")))
+        rows = reliable_checkpoint(rows)
+        f = anomaly.with_rolling(fr.with_kpis(fr.classify_by_id(rows)), width)
+        _write_batch(anomaly.detect(f.where("new")), sink, batch_id)
+        kept = rows.withColumn("back", F.row_number().over(newest_first)).where(F.col("back") < width)
+        kept.select(*columns).write.mode("overwrite").parquet(f"{tails}/{batch_id % 2}")
+
+    return _start(frames_stream, checkpoint, trigger or {"processingTime": "30 seconds"}, batch_fn=evaluate)
 
 
 def run_anomalies(spark: SparkSession, tables_dir: str, delay: str = "24 hours", **source) -> DataFrame:
-    """Frames are assembled by one query into a frames table; a second query reads it as a
-    stream and applies the stateful rolling ratio and the rules."""
+    """Stream a folder's clean readings into frames and evaluate the rules on them, flushing at the end."""
     out = fresh_dir(spark, tables_dir, "stream_anomalies")
     data = file_stream(spark, tables_dir, catalog.CLEAN, "scrubbed_history.parquet", **source)
     src = ClosableStream(spark, data, catalog.CLEAN, f"{out}/control")
-
-    def frames_query():
-        clean = src.with_watermark(delay)
-        return _start(fr.pivot_clean(clean), f"{out}/frames_checkpoint", {"availableNow": True}, path=f"{out}/frames")
-
-    def events_query():
-        frames_in = file_stream(spark, f"{out}/frames", catalog.FRAMES)
-        return anomaly_stream(frames_in, f"{out}/events", f"{out}/events_checkpoint", trigger={"availableNow": True})
-
-    _run_to_end(frames_query())
-    src.close()
-    _run_to_end(frames_query())
-    _run_to_end(events_query())
-    return spark.read.schema("node_id STRING, ts TIMESTAMP, flags STRING").parquet(f"{out}/events")
+    for close in (False, True):
+        if close:
+            src.close()
+        frames = fr.pivot_clean(src.with_watermark(delay))
+        _run_to_end(anomaly_stream(frames, f"{out}/events", f"{out}/tails", f"{out}/checkpoint", trigger={"availableNow": True}))
+    return spark.read.schema(EVENTS).parquet(f"{out}/events").drop(BATCH_COLUMN)
 
 
 # ---------------------------------------------------------------- export validation
@@ -306,10 +290,11 @@ def run_validate_export(spark: SparkSession, tables_dir: str, **source) -> DataF
     stream = file_stream(spark, tables_dir, catalog.TELEMETRY_EXPORT, "telemetry_export.parquet", **source)
     _run_to_end(validate_export_stream(stream, f"{out}/raw", f"{out}/quarantine", f"{out}/checkpoint",
                                        {"availableNow": True}))
-    valid = spark.read.parquet(f"{out}/raw").select(
+    typed = "row_id BIGINT, ts TIMESTAMP, node_id STRING, register INT, value DOUBLE, quality INT"
+    valid = spark.read.schema(typed).parquet(f"{out}/raw").select(
         "row_id", "ts", "node_id", "register", "value", "quality", F.lit(True).alias("valid"),
         F.lit(None).cast("string").alias("reason"))
-    bad = spark.read.parquet(f"{out}/quarantine").select(
+    bad = spark.read.schema("row_id BIGINT, reason STRING").parquet(f"{out}/quarantine").select(
         "row_id", F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("string").alias("node_id"),
         F.lit(None).cast("int").alias("register"), F.lit(None).cast("double").alias("value"),
         F.lit(None).cast("int").alias("quality"), F.lit(False).alias("valid"), "reason")
@@ -318,17 +303,13 @@ def run_validate_export(spark: SparkSession, tables_dir: str, **source) -> DataF
 
 # ---------------------------------------------------------------- flag merge into stored snapshots
 
-# Most dates one merge batch lists explicitly for partition pruning.
-MAX_LISTED_DATES = 10_000
-
-
 def merge_event_stream(events_stream: DataFrame, table: str, checkpoint: str, discarded_table: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Upsert arriving anomaly events into the stored snapshot table at ``table``.
 
     ``table`` is partitioned by UTC date.  Each batch rewrites only the dates its
-    events touch: the touched partitions are merged, checkpointed (cutting the read of
-    ``table``) and written back with dynamic partition overwrite.  Merging is
+    events touch: the touched partitions are merged, staged and written back with dynamic
+    partition overwrite.  Merging is
     idempotent, so a replayed batch changes nothing.  Events matching no snapshot
     are counted per batch into ``discarded_table``.
     """
@@ -338,16 +319,14 @@ def merge_event_stream(events_stream: DataFrame, table: str, checkpoint: str, di
         events = sinks.with_date(batch).persist()
         stored = spark.read.schema(catalog.METRICS + ", date DATE").parquet(table)
         dates = events.select(sinks.DATE_COLUMN).distinct()
-        if dates.count() <= MAX_LISTED_DATES:
-            # A literal list of dates prunes the stored table to the touched partitions.
-            touched = stored.where(F.col(sinks.DATE_COLUMN).isin([r[0] for r in dates.collect()]))
-        else:
-            touched = stored.join(dates, sinks.DATE_COLUMN, "left_semi")
+        # The range prunes the stored table's partitions, the join leaves the touched ones.
+        first, last = events.agg(F.min(sinks.DATE_COLUMN), F.max(sinks.DATE_COLUMN)).first()
+        touched = stored.where(F.col(sinks.DATE_COLUMN).between(F.lit(first), F.lit(last))).join(dates, sinks.DATE_COLUMN, "left_semi")
         touched = touched.drop(sinks.DATE_COLUMN)
         lost = snapshots.unmatched_events(touched, events.drop(sinks.DATE_COLUMN))
         _write_batch(lost.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("events")), discarded_table, batch_id)
-        merged = reliable_checkpoint(snapshots.merge_events(touched, events.drop(sinks.DATE_COLUMN)))
-        sinks.write_by_date(merged, table)
+        merged = snapshots.merge_events(touched, events.drop(sinks.DATE_COLUMN))
+        sinks.write_by_date(_staged(merged, table, batch_id), table)
         events.unpersist()
 
     return _start(events_stream, checkpoint, trigger or {"processingTime": "30 seconds"}, batch_fn=merge)

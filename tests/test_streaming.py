@@ -64,10 +64,36 @@ def test_ingest_snapshots_stream(spark, tables_dir, scratch_dir):
         lambda: jobs.ingest_snapshot_stream(file_stream(spark, src, catalog.POLL_SNAPSHOTS, max_files_per_trigger=1),
                                             f"{scratch_dir}/out", f"{scratch_dir}/ck", trigger=AVAILABLE_NOW),
     )
-    got = sinks.read_back(spark, f"{scratch_dir}/out", catalog.RAW_INGEST).toPandas()
+    got = spark.read.schema(catalog.RAW_INGEST).parquet(f"{scratch_dir}/out").select(*jobs.RAW_COLUMNS).toPandas()
     assert_same(got, ingest.flatten_snapshots(snaps).toPandas(), ["snap_id", "node_id", "register"])
 
 
+def test_late_snapshots_are_kept_and_resent_ones_are_not(spark, scratch_dir):
+    rows = [(1, 60, 5.0), (2, 30, 7.0), (1, 60, 5.0), (3, 0, 9.0)]
+
+    def start():
+        return jobs.ingest_snapshot_stream(file_stream(spark, f"{scratch_dir}/in", catalog.POLL_SNAPSHOTS),
+                                           f"{scratch_dir}/out", f"{scratch_dir}/ck", trigger=AVAILABLE_NOW)
+
+    for snap_id, minute, value in rows:
+        one = spark.createDataFrame([(snap_id, minute, value)], "snap_id BIGINT, minute INT, value DOUBLE")
+        one.selectExpr(
+            "snap_id", "timestamp'2026-03-30 12:00:00' + make_interval(0, 0, 0, 0, 0, minute, 0) AS ts", "'g' AS gateway",
+            "array(named_struct('node_id', 'wind_02', 'registers', array(named_struct('register', 100, 'value', value)))) AS nodes",
+        ).write.mode("append").parquet(f"{scratch_dir}/in")
+        start().awaitTermination()
+    got = spark.read.schema(catalog.RAW_INGEST).parquet(f"{scratch_dir}/out")
+    assert sorted((r.snap_id, r.value) for r in got.collect()) == [(1, 5.0), (2, 7.0), (3, 9.0)]
+
+
+def test_staged_rows_outlive_a_damaged_table(spark, scratch_dir):
+    table = f"{scratch_dir}/table"
+    good = spark.createDataFrame([(1, "a")], "id INT, v STRING")
+    assert jobs._staged(good, table, 7).collect() == good.collect()
+    assert jobs._staged(good.limit(0), table, 7).collect() == good.collect()
+    assert jobs._staged(good.limit(0), table, 9).count() == 0
+
+
 def test_latest_values_stream(spark, tables_dir, scratch_dir):
     updates = Tables(spark, tables_dir).register_updates()
     src = f"{scratch_dir}/in"
@@ -104,9 +130,9 @@ def test_anomaly_stream_keeps_ratios_across_batches(spark, tables_dir, scratch_d
     run_twice(
         split(frames, src, "ts", parts=4),
         lambda: jobs.anomaly_stream(file_stream(spark, src, catalog.FRAMES, max_files_per_trigger=1),
-                                    f"{scratch_dir}/events", f"{scratch_dir}/ck", trigger=AVAILABLE_NOW),
+                                    f"{scratch_dir}/events", f"{scratch_dir}/tails", f"{scratch_dir}/ck", trigger=AVAILABLE_NOW),
     )
-    got = spark.read.schema("node_id STRING, ts TIMESTAMP, flags STRING").parquet(f"{scratch_dir}/events")
+    got = spark.read.schema("node_id STRING, ts TIMESTAMP, flags STRING").parquet(f"{scratch_dir}/events").drop(jobs.BATCH_COLUMN)
     want = fleet.anomaly_events(spark, tables_dir, out=f"{scratch_dir}/batch_events")
     assert_same(got.toPandas(), want.toPandas(), ["node_id", "ts"])
 
