@@ -2,11 +2,13 @@
 
 Four fixed patterns give the base spans.  Looser patterns give candidates: names after a form
 of address, and grouped numbers.  Three labelers vote on every span: its shape (regular
-expressions), word lists (gazetteers) and the words before it (context).  Expectation
-maximisation over the counts of voting patterns estimates how reliable each labeler is; the
-resulting probabilities train a logistic classifier of spans, which decides about candidates.
+expressions), word lists (gazetteers) and the words before it (context).  Each has patterns for
+and against every kind, and abstains where neither matches.  Expectation maximisation over the
+counts of voting patterns estimates how reliable each labeler is, with the base spans taken as
+true; the resulting probabilities train a logistic classifier of spans, which decides about
+candidates.
 
-Everything that touches texts is a DataFrame function.  Only counts of at most 64 feature
+Everything that touches texts is a DataFrame function.  Only counts of at most 162 feature
 patterns reach the place where the job is started.
 
 Defined results: a NULL or empty text has no spans.  Repeated rows give equal rows, and other
@@ -15,9 +17,9 @@ columns are ignored.  Spans count characters from 0, end exclusive.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +37,58 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 NAME = r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Señor|Señora)\.?\x20\p{Lu}\p{L}{1,30}+(?:\x20\p{Lu}\p{L}{1,30}+)?"
 NUMBER = r"(?<![0-9+().-])(?<!\)\x20)(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4})(?![0-9.-])"
 
-# Gazetteers: common top-level domains, country codes and first names.
-LISTED = (
-    r"(?i)\.(?:com|org|net|edu|gov|de|fr|es|uk|eu)$|^\+(?:1|33|34|44|49)\b|"
-    r"\b(?:james|john|robert|michael|mary|linda|anna|maria|peter|thomas|hans|claudia|pierre|jean|marie|jose|carmen|juan|paul|laura)\b"
-)
-# Words that announce personal data, in four languages.
-ANNOUNCED = (
-    r"(?i)\b(?:e-?mail|mail|phone|tel|telephone|call|fax|mobile|contact|card|visa|ssn|name|address|kontakt|telefon|nummer|"
-    r"téléphone|courriel|nom|correo|teléfono|nombre)\b\W{0,12}$"
-)
+# What the labelers go by: for each kind a pattern for and one against it, which counts first.
+NEVER = r"(?!)"
+_PHONE_WORDS = r"phone|tel|telephone|call|fax|mobile|cell|contact|kontakt|telefon|handy|nummer|téléphone|teléfono|móvil"
+_OTHER_NUMBERS = r"isbn|issn|order|invoice|part|item|model|serial|version|page|bestellung|rechnung|commande|facture|pedido|factura"
+
+
+def _announced(words: str) -> str:
+    """One of some words right before the span, with at most a short remark like "no." between."""
+    return rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{words})(?:\x20(?:is|no|nr|number|ist|est|es))?[^\p{{L}}\p{{N}}]{{0,12}}$"
+
+
+SHAPES = {
+    "email": (r"\.[A-Za-z]{2,24}$", r"\.[0-9-]++$"),
+    "ip": (r"^[1-9]", r"(?:^|\.)0[0-9]"),
+    "card": (r"^[0-9]++$|^[0-9]{4}[\x20-][0-9]{4}[\x20-][0-9]{4}[\x20-]|^[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{5}$", r"[\x20-][0-9]?[\x20-]"),
+    "phone": (r"^\+[1-9]", r"^\+0"),
+    "name": (r"\x20\p{Lu}\p{Ll}", NEVER),
+    # Numbers that no authority gives out: area 000 or 666 and groups of zeros, or a phone number's parts starting with 0 or 1.
+    "number": (
+        r"^[(0-9]",
+        r"^(?:000|666)-[0-9]{2}-|^[0-9]{3}-00-|^[0-9]{3}-[0-9]{2}-0000$|"
+        r"^\(?[01][0-9]{2}\)?[\x20.-][0-9]{3}[.-]|^\(?[0-9]{3}\)?[\x20.-][01][0-9]{2}[.-]",
+    ),
+}
+# Common top-level domains, card issuers, country codes, first names and area codes of large cities; offices are not names.
+LISTED = {
+    "email": (r"(?i)\.(?:com|org|net|edu|gov|de|fr|es|uk|eu)$", NEVER),
+    "card": (r"^(?:4|5[1-5]|3[47]|6011|65)", NEVER),
+    "phone": (r"^\+(?:1|33|34|44|49)", NEVER),
+    "name": (
+        r"(?i)\x20(?:james|john|robert|michael|mary|linda|anna|maria|peter|thomas|hans|claudia|pierre|jean|marie|jose|carmen|juan|paul|laura)\b",
+        r"\x20(?:President|Speaker|Chairman|Chairwoman|Chancellor|Minister|Secretary|Ambassador|Mayor|Judge|Professor|Doktor|"
+        r"Präsident|Präsidentin|Kanzler|Kanzlerin|Ministerin|Ministre|Presidente|Presidenta|Ministro|Ministra)$",
+    ),
+    "number": (
+        r"^\(?(?:202|206|212|213|214|215|303|305|310|312|313|404|415|416|503|512|514|602|604|612|617|619|702|713|718|917)\)?[\x20.-][0-9]{3}[.-]",
+        NEVER,
+    ),
+}
+# Words that announce personal data or something else, in four languages.
+ANNOUNCED = {
+    "email": (_announced(r"e-?mail|mail|contact|address|kontakt|adresse|courriel|correo"), NEVER),
+    "ip": (_announced("ip|address|host|server|client|adresse"), _announced("version|release|section|chapter")),
+    "card": (_announced("card|visa|mastercard|credit|karte|carte|tarjeta"), _announced(_OTHER_NUMBERS)),
+    "phone": (_announced(_PHONE_WORDS), _announced(_OTHER_NUMBERS)),
+    "name": (_announced("name|contact|call|dear|by|with|from|kontakt|von|mit|nom|par|avec|nombre|por|con"), NEVER),
+    "number": (_announced(rf"{_PHONE_WORDS}|ssn|social security"), _announced(_OTHER_NUMBERS)),
+}
 CONTEXT = 40
 ROUNDS = 50
+# All patterns of three votes: bits 0 to 2 for yes, bits 3 to 5 for abstentions.
+VOTES = [v for v in range(64) if not v & v >> 3]
 
 
 def _spans(pattern: str, kind: str, valid: Column | None = None, base: bool = True, rank: int = 0) -> Column:
@@ -100,6 +142,15 @@ def _luhn(s: Column) -> Column:
     return size.between(12, 19) & (total % 10 == 0)
 
 
+def _vote(s: Column, of: Column, patterns: dict[str, tuple[str, str]], labeler: int) -> Column:
+    """A labeler's vote: its bit for yes, its bit among the higher three for an abstention, or neither for no."""
+    abstains = F.lit(8 << labeler)
+    vote = F.when(F.lit(False), abstains)
+    for kind, (good, bad) in patterns.items():
+        vote = vote.when(s["kind"] == kind, F.when(of.rlike(bad), 0).when(of.rlike(good), 1 << labeler).otherwise(abstains))
+    return vote.otherwise(abstains)
+
+
 def find_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``found``: base spans and candidates, each with its three votes in ``votes``."""
     text, none = F.col("text"), F.array()
@@ -113,57 +164,52 @@ def find_spans(docs: DataFrame) -> DataFrame:
     ]
     kind = "array<struct<start: int, rank: int, end: int, kind: string, base: boolean, m: string, context: string>>"
     found = F.concat(*(F.when(likely, spans.cast(kind)).otherwise(none.cast(kind)) for likely, spans in parts))
-    votes = lambda s: (
-        (s["kind"] != "name").cast("int") + 2 * s["m"].rlike(LISTED).cast("int") + 4 * s["context"].rlike(ANNOUNCED).cast("int")
-    )
+    votes = lambda s: _vote(s, s["m"], SHAPES, 0) + _vote(s, s["m"], LISTED, 1) + _vote(s, s["context"], ANNOUNCED, 2)
     voted = F.transform("raw", lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"], s["base"], votes(s).alias("votes")))
     return keyed_texts(docs).select("doc_id", found.alias("raw")).select("doc_id", voted.alias("found"))
 
 
-def estimate_votes(counts: dict[int, float], labelers: int = 3) -> dict[int, float]:
+def estimate_votes(counts: dict[int, float], verified: dict[int, float] | None = None) -> dict[int, float]:
     """Probability that a span with a voting pattern is personal data, by expectation maximisation.
 
-    Labelers are taken as independent given the truth, and start out better than chance."""
-    share, hits, slips = 0.5, [0.8] * labelers, [0.3] * labelers
-    truth: dict[int, float] = {}
+    ``verified`` counts the patterns of spans known to be personal data.  Labelers are taken as
+    independent given the truth, and start out better than chance; abstentions say nothing."""
+    patterns = np.array(VOTES)
+    yes = patterns[:, None] >> np.arange(3) & 1
+    voted = 1 - (patterns[:, None] >> np.arange(3, 6) & 1)
+    n, known = (np.array([c.get(p, 0.0) for p in VOTES]) for c in (counts, verified or {}))
+    share, hits, slips = 0.5, np.full(3, 0.8), np.full(3, 0.3)
     for _ in range(ROUNDS):
-        for pattern in range(1 << labelers):
-            yes, no = share, 1 - share
-            for i in range(labelers):
-                vote = pattern >> i & 1
-                yes *= hits[i] if vote else 1 - hits[i]
-                no *= slips[i] if vote else 1 - slips[i]
-            truth[pattern] = yes / (yes + no)
-        real = sum(n * truth[p] for p, n in counts.items())
-        false = sum(n * (1 - truth[p]) for p, n in counts.items())
-        # One imagined span on either side of each rate keeps all of them off 0 and 1.
-        share = (real + 1) / (real + false + 2)
-        hits = [(sum(n * truth[p] for p, n in counts.items() if p >> i & 1) + 1.6) / (real + 2) for i in range(labelers)]
-        slips = [(sum(n * (1 - truth[p]) for p, n in counts.items() if p >> i & 1) + 0.6) / (false + 2) for i in range(labelers)]
-    return truth
+        real, false = (np.where(yes, rate, 1 - rate) ** voted for rate in (hits, slips))
+        real, false = share * real.prod(axis=1), (1 - share) * false.prod(axis=1)
+        truth = real / (real + false)
+        # Ten imagined spans with the first rates keep all rates off 0 and 1, and steady for few candidates.
+        share = (n @ truth + 5) / (n.sum() + 10)
+        true, wrong = n * truth + known, n * (1 - truth)
+        hits = (true @ yes + 8) / (true @ voted + 10)
+        slips = (wrong @ yes + 3) / (wrong @ voted + 10)
+    return dict(zip(VOTES, truth.tolist()))
 
 
 def train_classifier(counts: dict[tuple[int, int], float], truth: dict[int, float]) -> dict[tuple[int, int], float]:
     """Probabilities by (kind's rank, votes) from a logistic model of votes and kind.
 
-    ``truth`` gives the soft labels; the model is fitted by gradient steps over pattern counts."""
-
-    def features(rank: int, votes: int) -> list[float]:
-        return [1.0, *(float(votes >> i & 1) for i in range(3)), *(float(rank == r) for r in range(6))]
-
-    weights, total = [0.0] * 10, sum(counts.values()) or 1.0
-
-    def chance(x: list[float]) -> float:
-        return 1 / (1 + math.exp(-sum(a * b for a, b in zip(weights, x))))
-
-    for _ in range(20 * ROUNDS):
-        slope = [-1e-3 * w for w in weights]
-        for (rank, votes), n in counts.items():
-            x = features(rank, votes)
-            error = n / total * (truth[votes] - chance(x))
-            slope = [s + error * v for s, v in zip(slope, x)]
-        weights = [w + s for w, s in zip(weights, slope)]
-    return {(rank, votes): chance(features(rank, votes)) for rank in range(6) for votes in range(8)}
+    ``truth`` gives the soft labels of candidates, and base spans are true.  All kinds weigh the
+    same, so that a few candidates count beside many base spans.  The model is fitted by gradient
+    steps over pattern counts."""
+    spans = [(rank, votes) for rank in range(6) for votes in VOTES]
+    rank, votes = np.array(spans).T
+    yes = votes[:, None] >> np.arange(3) & 1
+    no = 1 - yes - (votes[:, None] >> np.arange(3, 6) & 1)
+    x = np.column_stack((np.ones(len(spans)), yes, no, rank[:, None] == np.arange(6)))
+    label = np.where(rank < len(BASE_KINDS), 1.0, [truth[v] for v in votes.tolist()])
+    n = np.array([counts.get(s, 0.0) for s in spans])
+    n /= np.maximum(np.bincount(rank, n), 1.0)[rank]
+    n /= max(n.sum(), 1.0)
+    weights = np.zeros(x.shape[1])
+    for _ in range(100 * ROUNDS):
+        weights += (n * (label - 1 / (1 + np.exp(-x @ weights)))) @ x - 1e-4 * weights
+    return dict(zip(spans, (1 / (1 + np.exp(-x @ weights))).tolist()))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -171,8 +217,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     read = stored(find_spans(docs))
     rows = read.select(F.explode("found").alias("f")).groupBy("f.rank", "f.votes").count().collect()
     counts = {(r["rank"], r["votes"]): float(r["count"]) for r in rows}
-    patterns = {v: sum(n for (_, w), n in counts.items() if w == v) for v in range(8)}
-    chances = train_classifier(counts, estimate_votes(patterns))
+    verified, candidates = (
+        {v: sum(n for (rank, w), n in counts.items() if w == v and (rank < len(BASE_KINDS)) == base) for v in VOTES} for base in (True, False)
+    )
+    chances = train_classifier(counts, estimate_votes(candidates, verified))
     accepted = [(rank, votes) for (rank, votes), p in chances.items() if rank >= len(BASE_KINDS) and p >= 0.5]
     base = F.filter("found", lambda s: s["base"])
 

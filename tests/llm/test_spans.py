@@ -57,6 +57,16 @@ def test_labelers_add_names_and_numbers(spark):
     assert all(not r.spans for r in rows if r.doc_id > 40)
 
 
+def test_names_and_numbers_among_many_verified_spans(spark):
+    # Made-up people and numbers.
+    base = ["Mail someone@example.com or 10.1.2.3", "paid with 4111 1111 1111 1111", "ring +49 30 1234567 now"] * 200
+    real = ["so Dr. Schmidt came", "then 123-45-6789 was", "and (212) 555-0147 again", "my phone: 459-555-0147", "as Mme Durand said"]
+    other = ["thanks, Mr. Speaker", "see 000-12-3456 there", "order no. 459-555-0147", "the 123-00-6789 part"]
+    rows = personal_data.find_personal_data(documents(spark, base + real + other)).orderBy("doc_id").collect()
+    added = [any(not s.base for s in r.spans) for r in rows]
+    assert added == [False] * len(base) + [True] * len(real) + [False] * len(other)
+
+
 def test_expectation_maximisation_trusts_agreeing_labelers():
     truth = personal_data.estimate_votes({0b111: 80.0, 0b011: 10.0, 0b000: 200.0, 0b100: 30.0})
     assert truth[0b111] > 0.95 and truth[0b000] < 0.05
