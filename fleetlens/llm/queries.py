@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, language_id, line_dedup, marked, personal_data, pieces, quality, secret_scan, simhash
+from fleetlens.llm import centroids, decontamination, language_id, line_dedup, marked, personal_data, pieces, quality
+from fleetlens.llm import secret_scan, simhash, token_files, toxicity
 from fleetlens.llm import token_counts as tokens
-from fleetlens.llm import toxicity
-from fleetlens.llm.text import read_table
+from fleetlens.llm.text import new_folder, read_table
 
 
 def _tokenizer_file(name: str) -> str:
@@ -89,3 +89,18 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, checked by decoding them."""
     return pieces.encode_documents(read_table(spark, tables_dir, "documents"), _tokenizer_file(pieces.MODEL_FILE))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the token ids of all documents to compact files and reports what they hold."""
+    path = new_folder(spark, "tokens")
+    with open(_tokenizer_file(tokens.TOKENIZER_FILE), encoding="utf-8") as file:
+        token_files.write_token_files(read_table(spark, tables_dir, "documents"), file.read(), path)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding vector."""
+    found = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"), "embedding", seed=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))

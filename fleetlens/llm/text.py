@@ -35,12 +35,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def new_folder(spark: SparkSession, name: str = "corpus") -> str:
+    """Path of a folder not used before, under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to a new folder under the shared checkpoint folder and read back.
 
     What follows reads the files, so a lost executor costs no earlier work."""
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    path = new_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
