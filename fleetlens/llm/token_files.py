@@ -60,20 +60,26 @@ def _encoder(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PIECES.pattern, mergeable_ranks=plain, special_tokens=special)
 
 
-def encode_texts(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id`` and ``ids``: the token ids of each text and ``end_id``, four bytes each, lowest byte first."""
+def id_type(definition: str, end_id: int = END_ID) -> np.dtype:
+    """The smallest unsigned integers, lowest byte first, that hold all ids of a tokenizer file."""
+    plain, special = _byte_strings(definition)
+    return np.min_scalar_type(max(end_id, *plain.values(), *special.values())).newbyteorder("<")
+
+
+def encode_texts(docs: DataFrame, definition: str, kind: np.dtype, end_id: int = END_ID) -> DataFrame:
+    """``doc_id`` and ``ids``: the token ids of each text and ``end_id``, as integers of type ``kind``."""
     given = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(given.value), np.array([end_id], ID).tobytes()
+        encoder, end = _encoder(given.value), np.array([end_id], kind).tobytes()
         for batch in batches:
-            ids = [encoder.encode_to_numpy(text.as_py(), allowed_special="all").astype(ID).tobytes() + end for text in batch.column("text")]
+            ids = [encoder.encode_to_numpy(text.as_py(), allowed_special="all").astype(kind).tobytes() + end for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return keyed_texts(docs).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
-def frequency_ranks(encoded: DataFrame) -> np.ndarray:
+def frequency_ranks(encoded: DataFrame, kind: np.dtype) -> np.ndarray:
     """Ids by frequency, the most frequent first; equally frequent ones by id.
 
     Each task sends one count for each id it met, so the vocabulary bounds what is moved."""
@@ -82,7 +88,7 @@ def frequency_ranks(encoded: DataFrame) -> np.ndarray:
         counts = np.zeros(0, np.int64)
         for batch in batches:
             for _, ids in groups(batch.column("ids").to_pylist()):
-                new = np.bincount(np.frombuffer(b"".join(ids), ID))
+                new = np.bincount(np.frombuffer(b"".join(ids), kind))
                 if len(new) > len(counts):
                     new, counts = counts, new.astype(np.int64)
                 counts[: len(new)] += new
@@ -128,8 +134,9 @@ def unpack(control: list[bytes], data: list[bytes], sizes: np.ndarray) -> np.nda
 
 def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int = END_ID) -> None:
     """Encode every document with a tokenizer file's content and write the folder ``path``."""
-    encoded = stored(encode_texts(docs, definition, end_id).withColumn("row", F.monotonically_increasing_id()))
-    by_rank = frequency_ranks(encoded)
+    kind = id_type(definition, end_id)
+    encoded = stored(encode_texts(docs, definition, kind, end_id).withColumn("row", F.monotonically_increasing_id()))
+    by_rank = frequency_ranks(encoded, kind)
     spark = docs.sparkSession
     ranked = spark.createDataFrame(list(enumerate(by_rank.tolist())), "rank long, id long")
     ranked.coalesce(1).write.parquet(f"{path}/vocabulary")
@@ -141,8 +148,8 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
         before, shard = 0, TaskContext.get().partitionId()
         for batch in batches:
             for first, ids in groups(batch.column("ids").to_pylist()):
-                sizes = np.array([len(i) // ID.itemsize for i in ids])
-                control, data = pack(given.value[np.frombuffer(b"".join(ids), ID)], sizes)
+                sizes = np.array([len(i) // kind.itemsize for i in ids])
+                control, data = pack(given.value[np.frombuffer(b"".join(ids), kind)], sizes)
                 starts = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())
                 yield pa.RecordBatch.from_arrays(
@@ -152,14 +159,12 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
                 )
 
     ordered = encoded.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    ordered.select("doc_id", "ids").mapInArrow(
-        run, f"doc_id {kind}, shard int, start long, n_tokens long, control binary, bytes binary"
-    ).write.parquet(f"{path}/documents")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shard int, start long, n_tokens long, control binary, bytes binary"
+    ordered.select("doc_id", "ids").mapInArrow(run, schema).write.parquet(f"{path}/documents")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (tokens of all documents before), ``n_tokens`` and ``ids`` as ``encode_texts`` gives them."""
+    """``doc_id``, ``start`` (tokens of all documents before), ``n_tokens`` and ``ids``, four bytes each, lowest byte first."""
     packed = spark.read.parquet(f"{path}/documents")
     # One number for each file is all that the start of a shard needs.
     sizes = sorted(packed.groupBy("shard").agg(F.max(F.col("start") + F.col("n_tokens"))).collect())
