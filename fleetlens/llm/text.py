@@ -46,7 +46,7 @@ def stored(df: DataFrame) -> DataFrame:
     What follows reads the files, so a lost executor costs no earlier work."""
     spark = df.sparkSession
     path = new_folder(spark)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
