@@ -160,7 +160,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
 
     ordered = encoded.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shard int, start long, n_tokens long, control binary, bytes binary"
-    ordered.select("doc_id", "ids").mapInArrow(run, schema).write.parquet(f"{path}/documents")
+    ordered.select("doc_id", "ids").mapInArrow(run, schema).write.option("compression", "zstd").parquet(f"{path}/documents")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
