@@ -96,3 +96,18 @@ def parse_utc_text(text: Column | str) -> Column:
         F.lit("UTC"),
     )
     return F.when(ok & (part(6).cast("int") < 60), made)
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """Hours from ``start`` to ``end``; NULL if one is missing."""
+    return (F.unix_micros(_c(end)) - F.unix_micros(_c(start))) / F.lit(3600.0 * MICROS_PER_SECOND)
+
+
+def utc_month(ts: Column | str) -> Column:
+    """First day of the UTC calendar month of ``ts``."""
+    return F.trunc(utc_date(ts), "month")
+
+
+def day_micros(day: Column) -> Column:
+    """Microseconds since the epoch at which a UTC date begins."""
+    return F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY)

@@ -80,3 +80,43 @@ def with_flags(frames: DataFrame, threshold: float = catalog.POWER_RATIO_THRESHO
 def detect(frames: DataFrame, threshold: float = catalog.POWER_RATIO_THRESHOLD) -> DataFrame:
     """Flagged frames only: (node_id, ts, flags)."""
     return with_flags(frames, threshold).where(F.col("flags") != "").select("node_id", "ts", "flags")
+
+
+def alarm_setting_trials(
+    frames: DataFrame,
+    rolling_windows: tuple[int, ...],
+    thresholds: tuple[float, ...],
+    chunk_rows: int = series.DEFAULT_CHUNK_ROWS,
+    bucket_seconds: int = series.DAY_SECONDS,
+) -> DataFrame:
+    """Low-power alarms that every pair of rolling window and threshold would raise, per kind.
+
+    Frames need ``kind`` and ``power_ratio``.  All settings are tried in one pass.  A run of alarms
+    starts where a frame alarms and the node's frame before does not; what that frame saw is the
+    same window one row earlier.
+    """
+    f = series.with_bucket(frames.select("node_id", "ts", "kind", "power_ratio"), "ts", bucket_seconds)
+    f = series.number_rows(f, NODE_KEYS, ["ts"])
+    seen = {}
+    for n in rolling_windows:
+        seen[f"now_{n}"] = lambda w, n=n: F.avg("power_ratio").over(w.rowsBetween(1 - n, 0))
+        seen[f"before_{n}"] = lambda w, n=n: F.avg("power_ratio").over(w.rowsBetween(-n, -1))
+    f = series.rolling(f, NODE_KEYS, max(rolling_windows) + 1, seen, chunk_rows=chunk_rows)
+    settings = [(n, t) for n in rolling_windows for t in thresholds]
+    counts = []
+    for i, (n, t) in enumerate(settings):
+        now = F.coalesce(rules.low_power_ratio(f"now_{n}", t), F.lit(False))
+        before = F.coalesce(rules.low_power_ratio(f"before_{n}", t), F.lit(False))
+        counts += [F.count(F.when(now, 1)).alias(f"alarms_{i}"), F.count(F.when(now & ~before, 1)).alias(f"runs_{i}")]
+    per_node = f.groupBy("kind", "node_id").agg(F.count(F.lit(1)).alias("frames"), *counts)
+    totals = [F.sum("frames").alias("frames")]
+    for i in range(len(settings)):
+        totals += [F.sum(f"alarms_{i}").alias(f"alarms_{i}"), F.count(F.when(F.col(f"alarms_{i}") > 0, 1)).alias(f"nodes_{i}"), F.sum(f"runs_{i}").alias(f"runs_{i}")]
+    rows = F.array(*(
+        F.struct(
+            F.lit(n).alias("rolling_window"), F.lit(t).alias("threshold"), F.col("frames"),
+            F.col(f"alarms_{i}").alias("alarm_frames"), F.col(f"nodes_{i}").alias("alarm_nodes"), F.col(f"runs_{i}").alias("incidents"),
+        )
+        for i, (n, t) in enumerate(settings)
+    ))
+    return per_node.groupBy("kind").agg(*totals).select("kind", F.explode(rows).alias("trial")).select("kind", "trial.*")

@@ -89,3 +89,14 @@ def validate_export(export: DataFrame, keep_text: bool = False) -> DataFrame:
         "reason",
         *([f"text_{c}" for c in ["timestamp", "node_id", "register", "value", "quality"]] if keep_text else []),
     )
+
+
+def valid_rows(checked: DataFrame) -> DataFrame:
+    """The readings among validated export rows."""
+    return checked.where("valid").select("row_id", "ts", "node_id", "register", "value", "quality")
+
+
+def malformed_rows(checked: DataFrame) -> DataFrame:
+    """The other export rows, with their text fields (validated with ``keep_text``) and the reason."""
+    text = [c for c in checked.columns if c.startswith("text_")]
+    return checked.where(~F.col("valid")).select("row_id", *text, "reason")

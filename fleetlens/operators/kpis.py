@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import catalog
 from fleetlens.functions import kpi
-from fleetlens.functions.time import utc_date
+from fleetlens.functions.time import MICROS_PER_SECOND, day_micros, utc_date, utc_month
 from fleetlens.operators import series
 
 KPI_COLUMNS = ["performance_ratio", "capacity_factor", "availability"]
@@ -127,3 +127,48 @@ def energy_by_node_day(frames: DataFrame, max_interval_hours: float = 2.0) -> Da
         F.coalesce(F.sum(energy), F.lit(0.0)).alias("energy_kwh"),
         F.avg("power").alias("mean_power_kw"),
     )
+
+
+def availability_by_node_month(frames: DataFrame, bucket_seconds: int = series.DAY_SECONDS) -> DataFrame:
+    """Per node and UTC calendar month: polls, hours they stand for, hours in operation and their share.
+
+    A frame stands for the time to the node's next frame and is in operation if its ``power`` is
+    above zero.  Time that crosses the start of a month is divided there, so a month within a
+    long gap gets its hours too, without a poll.
+    """
+    f = series.with_bucket(frames.select("node_id", "ts", "power"), "ts", bucket_seconds)
+    f = series.following(f, ["node_id"], "ts", "next_ts")
+    start, end = F.unix_micros("ts"), F.coalesce(F.unix_micros("next_ts"), F.unix_micros("ts"))
+    # The month that holds the last microsecond before the next frame, or the frame itself.
+    last = utc_month(F.timestamp_micros(F.greatest(start, end - 1)))
+    f = f.select(
+        "node_id", start.alias("start"), end.alias("end"), utc_month("ts").alias("own"), (F.coalesce(F.col("power"), F.lit(0.0)) > 0).alias("operating"),
+        F.explode(F.sequence(utc_month("ts"), last, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    )
+    part = F.least("end", day_micros(F.add_months("month", 1))) - F.greatest("start", day_micros(F.col("month")))
+    hours = F.lit(3600.0 * MICROS_PER_SECOND)
+    per_month = f.groupBy("node_id", "month").agg(
+        F.count(F.when(F.col("month") == F.col("own"), 1)).alias("polls"),
+        (F.sum(F.when(F.col("operating"), part).otherwise(0)) / hours).alias("operating_hours"),
+        (F.sum(part) / hours).alias("observed_hours"),
+    )
+    return per_month.withColumn("availability", F.when(F.col("observed_hours") > 0, F.col("operating_hours") / F.col("observed_hours")))
+
+
+def site_peer_comparison(frames: DataFrame, assets: DataFrame, window_minutes: int = catalog.WINDOW_MINUTES) -> DataFrame:
+    """Per node: its mean hourly capacity factor beside that of the other nodes of its site and kind.
+
+    Frames need ``kind`` and ``capacity_factor``.  Each node is averaged per hour first.  The peers'
+    value is the sum over site, kind and hour without the node's own part, so no pairs of nodes
+    are formed.  Only hours in which a node and at least one peer have a value count.
+    """
+    hour = F.window("ts", f"{window_minutes} minutes").start
+    hourly = frames.where("capacity_factor IS NOT NULL").groupBy("node_id", "kind", hour.alias("hour")).agg(F.avg("capacity_factor").alias("own"))
+    group = Window.partitionBy("site", "kind", "hour")
+    peers = F.count("own").over(group) - 1
+    compared = hourly.join(assets.select("node_id", "site"), "node_id").select(
+        "node_id", "site", "kind", "own", F.when(peers > 0, (F.sum("own").over(group) - F.col("own")) / peers).alias("peer")
+    )
+    return compared.where("peer IS NOT NULL").groupBy("node_id", "site", "kind").agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("own").alias("own_capacity_factor"), F.avg("peer").alias("peer_capacity_factor")
+    ).withColumn("gap", F.col("own_capacity_factor") - F.col("peer_capacity_factor"))

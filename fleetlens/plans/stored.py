@@ -15,7 +15,7 @@ from fleetlens.functions.flags import flags_json, parse_flag_list
 from fleetlens.functions.time import iso_text, utc_date
 from fleetlens.operators import ingest, registers, snapshots
 from fleetlens.operators.cleaning import first_deliveries
-from fleetlens.session import job_dir, reliable_checkpoint
+from fleetlens.session import job_dir
 from fleetlens.sources import sinks
 from fleetlens.sources.tables import Tables
 
@@ -67,7 +67,7 @@ def merge_flag_events(spark: SparkSession, tables_dir: str, out: str | None = No
     metrics, events = snapshots.load(t.metric_history()), t.flag_events()
     out = out or job_dir(spark, tables_dir, "metric_snapshots_merged")
     merged = snapshots.merge_events(metrics, events)
-    sinks.write_by_date(merged, out)
+    sinks.replace_by_date(merged, out)
     lost = snapshots.unmatched_events(metrics, events).agg(F.sum("copies")).first()[0] or 0
     log.info("merge_flag_events: %d events matched no snapshot", lost)
     return sinks.read_back(spark, out, catalog.METRICS)
@@ -148,10 +148,12 @@ def hourly_held_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Append the rows whose ``keys`` (NULL equals NULL) are not yet in the table at ``path``.
 
-    Rows with a ``ts`` are partitioned by date, and only their own dates are searched."""
+    Rows with a ``ts`` are partitioned by date, and only their own dates are searched.  A table that
+    was written without any rows has no files to tell its columns; they are those of ``rows``."""
     dated = "ts" in rows.columns
     if sinks.path_exists(spark, path):
-        seen = spark.read.parquet(path)
+        columns = sinks.with_date(rows) if dated else rows
+        seen = spark.read.schema(columns.schema).parquet(path)
         if dated:
             first, last = rows.agg(F.min(utc_date("ts")), F.max(utc_date("ts"))).first()
             seen = seen.where(F.col(sinks.DATE_COLUMN).between(F.lit(first), F.lit(last)))
@@ -173,16 +175,21 @@ def ingest_snapshots(spark: SparkSession, tables_dir: str, out: str | None = Non
     return sinks.read_back(spark, out, catalog.RAW_INGEST)
 
 
+def quarantine(spark: SparkSession, checked: DataFrame, path: str) -> None:
+    """Append malformed export rows, with their text and reason, to the table at ``path``, each once."""
+    bad = ingest.malformed_rows(checked)
+    append_new(spark, bad, path, bad.columns)
+
+
 def validate_telemetry_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Type a site logger's text export; valid rows are appended to raw readings, and malformed
     rows, with their text and reason, to a quarantine table.
 
     Every export numbers its rows anew, so a row is known by its number and content: validating
     an export again adds nothing."""
-    checked = reliable_checkpoint(ingest.validate_export(Tables(spark, tables_dir).telemetry_export(), keep_text=True))
+    checked = ingest.validate_export(Tables(spark, tables_dir).telemetry_export(), keep_text=True)
     out = out or job_dir(spark, tables_dir, "export_validation")
-    valid = checked.where("valid").select("row_id", "ts", "node_id", "register", "value", "quality")
+    valid = ingest.valid_rows(checked)
     append_new(spark, valid, f"{out}/raw", valid.columns)
-    bad = checked.where(~F.col("valid")).select("row_id", *[c for c in checked.columns if c.startswith("text_")], "reason")
-    append_new(spark, bad, f"{out}/quarantine", bad.columns)
+    quarantine(spark, checked, f"{out}/quarantine")
     return checked.select("row_id", "ts", "node_id", "register", "value", "quality", "valid", "reason")

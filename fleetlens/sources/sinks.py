@@ -7,9 +7,14 @@ a table unchanged and a run over new days leaves older days alone.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.time import utc_date
+from fleetlens.session import checkpoint_dir
 
 DATE_COLUMN = "date"
 
@@ -75,3 +80,17 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
+@contextmanager
+def kept_while_used(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` stored once in a new folder beside the session's checkpoints, for work that reads it
+    several times.  The folder is deleted at the end, so nothing that outlives it may read it."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/kept-{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

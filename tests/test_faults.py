@@ -82,3 +82,26 @@ def test_output_folders_of_remote_tables_do_not_depend_on_the_current_folder(spa
     before = job_dir(spark, "s3a://bucket/tables", "x")
     monkeypatch.chdir("/")
     assert job_dir(spark, "s3a://bucket/tables/", "x") == before
+
+
+def test_merged_snapshots_follow_their_input(spark, scratch_dir):
+    def merged(folder, days):
+        rows = spark.range(days).selectExpr(
+            "timestamp'2026-02-01 00:00:00' + make_dt_interval(id) AS ts", "'wind_01' node_id", "60 window_minutes",
+            "1D performance_ratio", "1D capacity_factor", "1D availability", "'[]' anomaly_flags",
+        )
+        rows.write.parquet(f"{scratch_dir}/{folder}/metric_history.parquet")
+        rows.selectExpr("ts", "node_id", "'A' flags").write.parquet(f"{scratch_dir}/{folder}/flag_events.parquet")
+        return stored.merge_flag_events(spark, f"{scratch_dir}/{folder}", out=f"{scratch_dir}/merged").count()
+
+    assert merged("long", 3) == 3
+    assert merged("short", 1) == 1
+
+
+def test_tables_without_rows_can_be_added_to(spark, scratch_dir):
+    nodes = "array(named_struct('node_id', 'wind_01', 'registers', array(named_struct('register', 0, 'value', 1D))))"
+    snapshot = spark.sql(f"SELECT 1L snap_id, timestamp'2026-03-01 00:00:00' ts, 'g' gateway, {nodes} nodes")
+    snapshot.selectExpr("snap_id", "ts", "gateway", "slice(nodes, 1, 0) nodes").write.parquet(f"{scratch_dir}/empty/poll_snapshots.parquet")
+    snapshot.write.parquet(f"{scratch_dir}/full/poll_snapshots.parquet")
+    counts = [stored.ingest_snapshots(spark, f"{scratch_dir}/{f}", out=f"{scratch_dir}/raw").count() for f in ("empty", "full", "full")]
+    assert counts == [0, 1, 1]
