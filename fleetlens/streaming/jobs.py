@@ -3,7 +3,8 @@
 Each job has a library form that takes a streaming DataFrame and output folders
 and returns the running ``StreamingQuery`` (checkpointed, with the production
 trigger), and a ``run_*`` form that processes a folder of stored tables to the
-end with ``availableNow`` and returns the final result table.
+end with ``availableNow`` and returns the final result table.  Where a ``run_*`` form takes
+``out``, running it again with the same folder goes on where the last run stopped.
 
 Exactly-once output comes from the file sink's commit log, or, for
 ``foreachBatch`` sinks, from writes that are idempotent per batch: each batch
@@ -21,7 +22,7 @@ from fleetlens import catalog
 from fleetlens.operators import anomaly, frames as fr, ingest, kpis, snapshots
 from fleetlens.operators.cleaning import scrub
 from fleetlens.plans.cycle import metric_snapshots
-from fleetlens.session import fresh_dir, reliable_checkpoint
+from fleetlens.session import fresh_dir, job_dir
 from fleetlens.sources import sinks
 from fleetlens.sources.tables import nan_to_null, read_metric_text
 from fleetlens.streaming.sources import ClosableStream, file_stream
@@ -59,16 +60,26 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _staging_path(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}-staged/{batch_id % 2}"
+
+
+def _is_staged(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """True once a batch has staged its rows for ``table``: from then on the table may be damaged."""
+    path = _staging_path(table, batch_id)
+    if not sinks.path_exists(spark, f"{path}/_SUCCESS"):
+        return False
+    return not spark.read.schema(f"{BATCH_COLUMN} BIGINT").parquet(path).where(F.col(BATCH_COLUMN) == batch_id).isEmpty()
+
+
 def _staged(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     """The rows that a batch puts into ``table``, kept beside it until the next batch but one.
 
     Replacing partitions is not atomic.  A batch replayed after a crash takes its rows from
     here instead of working them out from a damaged table."""
-    spark, path = rows.sparkSession, f"{table.rstrip('/')}-staged/{batch_id % 2}"
-    if sinks.path_exists(spark, f"{path}/_SUCCESS"):
-        held = spark.read.schema(f"{rows.schema.toDDL()}, {BATCH_COLUMN} BIGINT").parquet(path)
-        if not held.where(F.col(BATCH_COLUMN) == batch_id).isEmpty():
-            return held.drop(BATCH_COLUMN)
+    spark, path = rows.sparkSession, _staging_path(table, batch_id)
+    if _is_staged(spark, table, batch_id):
+        return spark.read.schema(rows.schema).parquet(path)
     rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -100,17 +111,16 @@ def ingest_snapshot_stream(snapshots_stream: DataFrame, sink: str, checkpoint: s
             held = spark.read.schema(f"{catalog.RAW_INGEST}, {sinks.DATE_COLUMN} DATE, {BATCH_COLUMN} BIGINT").parquet(sink)
             held = held.where(F.col(sinks.DATE_COLUMN).between(F.lit(first), F.lit(last)) & (F.col(BATCH_COLUMN) < batch_id))
             new = arrived.join(held.select("snap_id").distinct(), "snap_id", "left_anti")
-        rows = reliable_checkpoint(ingest.flatten_snapshots(new))
-        (sinks.with_date(rows).withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
+        (sinks.with_date(ingest.flatten_snapshots(new)).withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(sink))
         arrived.unpersist()
 
     return _start(snapshots_stream, checkpoint, trigger or {"processingTime": "5 seconds"}, batch_fn=store)
 
 
-def run_ingest_snapshots(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
+def run_ingest_snapshots(spark: SparkSession, tables_dir: str, out: str | None = None, **source) -> DataFrame:
     """Stream a folder's gateway snapshots into raw readings to the end; returns the sink."""
-    out = fresh_dir(spark, tables_dir, "stream_ingest_snapshots")
+    out = out or fresh_dir(spark, tables_dir, "stream_ingest_snapshots")
     stream = file_stream(spark, tables_dir, catalog.POLL_SNAPSHOTS, "poll_snapshots.parquet", **source)
     _run_to_end(ingest_snapshot_stream(stream, f"{out}/raw", f"{out}/checkpoint", trigger={"availableNow": True}))
     return spark.read.schema(catalog.RAW_INGEST).parquet(f"{out}/raw").select(*RAW_COLUMNS)
@@ -151,9 +161,9 @@ def latest_value_stream(updates_stream: DataFrame, table: str, checkpoint: str,
 LATEST_TABLE = "node_id STRING, register INT, ts TIMESTAMP, value DOUBLE, node_bucket INT"
 
 
-def run_latest_values(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
+def run_latest_values(spark: SparkSession, tables_dir: str, out: str | None = None, **source) -> DataFrame:
     """Stream a folder's register writes to the end; returns the latest-value table."""
-    out = fresh_dir(spark, tables_dir, "stream_latest_values")
+    out = out or fresh_dir(spark, tables_dir, "stream_latest_values")
     stream = file_stream(spark, tables_dir, catalog.REGISTER_UPDATES, "register_updates.parquet", **source)
     _run_to_end(latest_value_stream(stream, f"{out}/latest", f"{out}/checkpoint", trigger={"availableNow": True}))
     return spark.read.schema(LATEST_TABLE).parquet(f"{out}/latest").drop("node_bucket")
@@ -173,9 +183,9 @@ def flag_count_stream(events_stream: DataFrame, table: str, checkpoint: str,
     return _start(counts, checkpoint, trigger or {"processingTime": "5 seconds"}, mode="complete", batch_fn=publish)
 
 
-def run_flag_counts(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
+def run_flag_counts(spark: SparkSession, tables_dir: str, out: str | None = None, **source) -> DataFrame:
     """Stream a folder's anomaly events to the end; returns the flag counts."""
-    out = fresh_dir(spark, tables_dir, "stream_flag_counts")
+    out = out or fresh_dir(spark, tables_dir, "stream_flag_counts")
     stream = file_stream(spark, tables_dir, catalog.FLAG_EVENTS, "flag_events.parquet", **source)
     _run_to_end(flag_count_stream(stream, f"{out}/counts", f"{out}/checkpoint", {"availableNow": True}))
     return spark.read.schema("flag STRING, events BIGINT").parquet(f"{out}/counts")
@@ -244,11 +254,12 @@ def anomaly_stream(frames_stream: DataFrame, sink: str, tails: str, checkpoint:
         before = f"{tails}/{(batch_id + 1) % 2}"
         if sinks.path_exists(spark, before):
             rows = rows.unionByName(spark.read.schema(catalog.FRAMES).parquet(before).select(*columns, F.lit(False).alias("new")))
-        rows = reliable_checkpoint(rows)
+        rows = rows.persist()
         f = anomaly.with_rolling(fr.with_kpis(fr.classify_by_id(rows)), width)
         _write_batch(anomaly.detect(f.where("new")), sink, batch_id)
         kept = rows.withColumn("back", F.row_number().over(newest_first)).where(F.col("back") < width)
         kept.select(*columns).write.mode("overwrite").parquet(f"{tails}/{batch_id % 2}")
+        rows.unpersist()
 
     return _start(frames_stream, checkpoint, trigger or {"processingTime": "30 seconds"}, batch_fn=evaluate)
 
@@ -284,9 +295,9 @@ def validate_export_stream(export_stream: DataFrame, valid_table: str, quarantin
     return _start(checked, checkpoint, trigger or {"processingTime": "30 seconds"}, batch_fn=route)
 
 
-def run_validate_export(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
+def run_validate_export(spark: SparkSession, tables_dir: str, out: str | None = None, **source) -> DataFrame:
     """Stream a folder's text export to the end; returns valid and quarantined rows."""
-    out = fresh_dir(spark, tables_dir, "stream_validate_export")
+    out = out or fresh_dir(spark, tables_dir, "stream_validate_export")
     stream = file_stream(spark, tables_dir, catalog.TELEMETRY_EXPORT, "telemetry_export.parquet", **source)
     _run_to_end(validate_export_stream(stream, f"{out}/raw", f"{out}/quarantine", f"{out}/checkpoint",
                                        {"availableNow": True}))
@@ -311,7 +322,7 @@ def merge_event_stream(events_stream: DataFrame, table: str, checkpoint: str, di
     events touch: the touched partitions are merged, staged and written back with dynamic
     partition overwrite.  Merging is
     idempotent, so a replayed batch changes nothing.  Events matching no snapshot
-    are counted per batch into ``discarded_table``.
+    are counted per batch into ``discarded_table``, before the table is touched.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -323,8 +334,9 @@ def merge_event_stream(events_stream: DataFrame, table: str, checkpoint: str, di
         first, last = events.agg(F.min(sinks.DATE_COLUMN), F.max(sinks.DATE_COLUMN)).first()
         touched = stored.where(F.col(sinks.DATE_COLUMN).between(F.lit(first), F.lit(last))).join(dates, sinks.DATE_COLUMN, "left_semi")
         touched = touched.drop(sinks.DATE_COLUMN)
-        lost = snapshots.unmatched_events(touched, events.drop(sinks.DATE_COLUMN))
-        _write_batch(lost.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("events")), discarded_table, batch_id)
+        if not _is_staged(spark, table, batch_id):
+            lost = snapshots.unmatched_events(touched, events.drop(sinks.DATE_COLUMN))
+            _write_batch(lost.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("events")), discarded_table, batch_id)
         merged = snapshots.merge_events(touched, events.drop(sinks.DATE_COLUMN))
         sinks.write_by_date(_staged(merged, table, batch_id), table)
         events.unpersist()
@@ -350,9 +362,9 @@ def analytics_refresh_stream(readings_stream: DataFrame, out: str, checkpoint: s
     """Keep clean readings and metric snapshots current as raw readings arrive.
 
     Raw rows are kept in ``out/raw`` partitioned by node bucket and batch.  Each batch
-    recomputes, from the whole history, every node bucket that received rows, and
-    replaces exactly those buckets in ``out/clean`` and ``out/metrics``.  Late rows are
-    taken however late, since a bucket is always recomputed in full.
+    recomputes exactly the nodes that received rows, from their whole history, so late rows
+    are taken however late.  ``out/clean`` and ``out/metrics`` are partitioned by node bucket;
+    the other nodes of a bucket keep their rows as they are.
     """
     raw_path, clean_path, metrics_path = f"{out}/raw", f"{out}/clean", f"{out}/metrics"
 
@@ -361,22 +373,26 @@ def analytics_refresh_stream(readings_stream: DataFrame, out: str, checkpoint: s
         batch = batch.withColumn("node_bucket", node_bucket("node_id", buckets)).persist()
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("node_bucket", BATCH_COLUMN).parquet(raw_path))
+        changed = batch.select(F.col("node_id").alias("changed")).distinct()
+        is_changed = F.col("node_id").eqNullSafe(F.col("changed"))
         # At most ``buckets`` values: the partition filter below prunes the history scan.
-        touched = [r[0] for r in batch.select("node_bucket").distinct().collect()]
+        touched = F.col("node_bucket").isin([r[0] for r in batch.select("node_bucket").distinct().collect()])
+
+        def stored(path: str, schema: str, how: str) -> DataFrame:
+            """Rows of the touched buckets whose node changed (``left_semi``) or did not (``left_anti``)."""
+            return spark.read.schema(f"{schema}, node_bucket INT").parquet(path).where(touched).join(changed, is_changed, how)
+
+        def publish(rows: DataFrame, path: str, schema: str) -> None:
+            rows = rows.withColumn("node_bucket", node_bucket("node_id", buckets))
+            if sinks.path_exists(spark, path):
+                rows = rows.unionByName(stored(path, schema, "left_anti"))
+            _replace_buckets(_staged(rows, path, batch_id), path)
+
+        history = stored(raw_path, catalog.READINGS, "left_semi").drop("node_bucket")
+        publish(scrub(history.withColumn("value", nan_to_null("value"))), clean_path, catalog.CLEAN)
+        # Metrics are built from the stored clean rows: the write above cuts the lineage.
+        publish(metric_snapshots(stored(clean_path, catalog.CLEAN, "left_semi").drop("node_bucket")), metrics_path, catalog.METRICS)
         batch.unpersist()
-        if not touched:
-            return
-        history = spark.read.schema(catalog.READINGS + ", node_bucket INT, batch BIGINT").parquet(raw_path)
-        history = history.where(F.col("node_bucket").isin(touched)).drop(BATCH_COLUMN)
-        history = history.withColumn("value", nan_to_null("value"))
-        clean = scrub(history.drop("node_bucket")).withColumn("node_bucket", node_bucket("node_id", buckets))
-        _replace_buckets(clean, clean_path)
-        # Metrics are built from the stored clean rows of the touched buckets: the write
-        # above cuts the lineage, and the partition filter prunes the read.
-        stored_clean = spark.read.schema(catalog.CLEAN + ", node_bucket INT").parquet(clean_path)
-        stored_clean = stored_clean.where(F.col("node_bucket").isin(touched)).drop("node_bucket")
-        metrics = metric_snapshots(stored_clean).withColumn("node_bucket", node_bucket("node_id", buckets))
-        _replace_buckets(metrics, metrics_path)
 
     return _start(readings_stream, checkpoint, trigger or {"processingTime": "30 seconds"}, batch_fn=refresh)
 
@@ -385,10 +401,46 @@ def _replace_buckets(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("node_bucket").parquet(path))
 
 
-def run_analytics_refresh(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
+def run_analytics_refresh(spark: SparkSession, tables_dir: str, out: str | None = None, **source) -> DataFrame:
     """Stream a folder's raw readings through the refresh; returns the snapshot table."""
-    out = fresh_dir(spark, tables_dir, "stream_analytics_refresh")
+    out = out or fresh_dir(spark, tables_dir, "stream_analytics_refresh")
     stream = file_stream(spark, tables_dir, catalog.READINGS, "readings.parquet", **source)
     _run_to_end(analytics_refresh_stream(stream, out, f"{out}/checkpoint", trigger={"availableNow": True}))
     metrics = spark.read.schema(catalog.METRICS + ", node_bucket INT").parquet(f"{out}/metrics")
     return metrics.drop("node_bucket")
+
+
+# ---------------------------------------------------------------- snapshots to analytics
+
+def log_snapshots(snapshots_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """First stage of the fleet system: arriving gateway snapshots into the raw table ``out/log``."""
+    return ingest_snapshot_stream(snapshots_stream, f"{out}/log", f"{out}/progress/log", trigger)
+
+
+def analyse_log(spark: SparkSession, out: str, trigger: dict | None = None, buckets: int = NODE_BUCKETS, **source) -> StreamingQuery:
+    """Second stage: keeps ``out/clean`` and ``out/metrics`` current with the raw table ``out/log``.
+
+    It has progress of its own, so either stage can stop at any point and go on later.  If the
+    first stage repeats a batch, its files are replaced by others with the same rows; files gone
+    by the time they are read are therefore passed over, and rows read twice count once."""
+    logged = file_stream(spark, f"{out}/log", catalog.RAW_INGEST, options={"ignoreMissingFiles": "true"}, **source)
+    readings = logged.select(F.col("snap_id").alias("seq"), "ts", "node_id", "register", "value", "quality")
+    return analytics_refresh_stream(readings, out, f"{out}/progress/analytics", buckets, trigger)
+
+
+def start_fleet_analytics(snapshots_stream: DataFrame, out: str) -> list[StreamingQuery]:
+    """Run both stages until stopped: snapshots are logged every 5 seconds and analysed every 30.
+
+    Started again with the same ``out``, they go on where they stopped."""
+    return [log_snapshots(snapshots_stream, out), analyse_log(snapshots_stream.sparkSession, out)]
+
+
+def run_fleet_analytics(spark: SparkSession, tables_dir: str, out: str | None = None, **source) -> DataFrame:
+    """Log and analyse a folder's gateway snapshots to the end; returns the metric snapshots."""
+    out = out or job_dir(spark, tables_dir, "stream_fleet_analytics")
+    stream = file_stream(spark, tables_dir, catalog.POLL_SNAPSHOTS, "poll_snapshots.parquet", **source)
+    _run_to_end(log_snapshots(stream, out, {"availableNow": True}))
+    _run_to_end(analyse_log(spark, out, {"availableNow": True}))
+    if not sinks.path_exists(spark, f"{out}/metrics"):
+        return spark.createDataFrame([], catalog.METRICS)
+    return spark.read.schema(catalog.METRICS + ", node_bucket INT").parquet(f"{out}/metrics").drop("node_bucket")

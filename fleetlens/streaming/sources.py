@@ -29,13 +29,14 @@ def file_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """A stream of the files arriving in ``folder`` (optionally only names matching ``file_glob``).
 
     The folder is created when missing, so a job can start before its first file lands.
     """
     make_dirs(spark, folder)
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).options(**(options or {}))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -22,6 +22,7 @@ from fleetlens.streaming import jobs
 from fleetlens.streaming.sources import ClosableStream, file_stream
 from tests.compare import assert_same
 from tests.conftest import data_root
+from tests.helpers import readings
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -202,3 +203,67 @@ def test_validate_export_stream_routes_every_row_once(spark, tables_dir, scratch
     assert valid.union(bad.select("row_id")).distinct().count() == export.count()
     want = ingest.validate_export(export)
     assert_same(bad.toPandas(), want.where("NOT valid").select("row_id", "reason").toPandas(), ["row_id"])
+
+
+def test_both_stages_stop_anywhere_and_go_on(spark, tables_dir, scratch_dir):
+    snaps = Tables(spark, tables_dir).poll_snapshots()
+    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+
+    def log():
+        stream = file_stream(spark, source, catalog.POLL_SNAPSHOTS, max_files_per_trigger=1)
+        jobs.log_snapshots(stream, out, AVAILABLE_NOW).awaitTermination()
+
+    def analyse():
+        query = jobs.analyse_log(spark, out, AVAILABLE_NOW, buckets=4, max_files_per_trigger=20)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    first, second, last = split(snaps, source, F.xxhash64("snap_id"))
+    first()
+    log()
+    second()
+    log()
+    analyse()
+    last()
+    log()
+    analyse()
+    want = cycle.run_cycle(spark, ingest.flatten_snapshots(snaps).withColumnRenamed("snap_id", "seq"), f"{scratch_dir}/clean", f"{scratch_dir}/metrics")
+    for table, schema, batch, keys in (("metrics", catalog.METRICS, want.metrics, ["node_id", "ts"]), ("clean", catalog.CLEAN, want.clean, ["node_id", "register", "ts"])):
+        got = spark.read.schema(schema).parquet(f"{out}/{table}").drop("node_bucket")
+        assert_same(got.toPandas(), batch.toPandas(), keys)
+
+
+def test_nodes_without_new_rows_are_not_recomputed(spark, scratch_dir):
+    def refresh(rows):
+        readings(spark, rows).write.mode("append").parquet(f"{scratch_dir}/in")
+        stream = file_stream(spark, f"{scratch_dir}/in", catalog.READINGS)
+        jobs.analytics_refresh_stream(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck", buckets=1, trigger=AVAILABLE_NOW).awaitTermination()
+        return {(r.node_id, r.value) for r in spark.read.parquet(f"{scratch_dir}/out/clean").collect()}
+
+    assert refresh([(1, 0, "wind_01", 0, 5.0), (2, 0, "wind_02", 0, 6.0)]) == {("wind_01", 5.0), ("wind_02", 6.0)}
+    # A mark on the stored row of the node that gets no new readings: it stays if the row is left alone.
+    marked = spark.read.parquet(f"{scratch_dir}/out/clean").withColumn("value", F.when(F.col("node_id") == "wind_02", 99.0).otherwise(F.col("value")))
+    marked.write.partitionBy("node_bucket").parquet(f"{scratch_dir}/marked")
+    spark.read.parquet(f"{scratch_dir}/marked").write.mode("overwrite").partitionBy("node_bucket").parquet(f"{scratch_dir}/out/clean")
+    assert refresh([(3, 60, "wind_01", 0, 7.0)]) == {("wind_01", 5.0), ("wind_01", 7.0), ("wind_02", 99.0)}
+
+
+def test_lost_events_are_counted_before_the_table_is_touched(spark, scratch_dir):
+    row = spark.sql("SELECT timestamp'2026-02-01 00:00:00' ts, 'wind_01' node_id, 60 window_minutes, 1D performance_ratio, 1D capacity_factor, 1D availability, array('A') anomaly_flags")
+    sinks.write_by_date(row, f"{scratch_dir}/metrics")
+    events = row.selectExpr("ts", "node_id", "'B' flags").union(row.selectExpr("ts", "'unknown' node_id", "'B' flags"))
+    events.coalesce(1).write.parquet(f"{scratch_dir}/in")
+
+    def merge():
+        stream = file_stream(spark, f"{scratch_dir}/in", catalog.FLAG_EVENTS)
+        jobs.merge_event_stream(stream, f"{scratch_dir}/metrics", f"{scratch_dir}/ck", f"{scratch_dir}/lost", AVAILABLE_NOW).awaitTermination()
+        return spark.read.parquet(f"{scratch_dir}/lost").agg(F.sum("events")).first()[0]
+
+    assert merge() == 1
+    # As after a crash while publishing: the batch is not committed, and its partition is gone.
+    os.remove(f"{scratch_dir}/ck/commits/0")
+    if os.path.exists(f"{scratch_dir}/ck/commits/.0.crc"):
+        os.remove(f"{scratch_dir}/ck/commits/.0.crc")
+    sinks.replace_by_date(row.limit(0), f"{scratch_dir}/metrics")
+    assert merge() == 1
+    assert [r.anomaly_flags for r in sinks.read_back(spark, f"{scratch_dir}/metrics", catalog.METRICS).collect()] == [["A", "B"]]
