@@ -24,7 +24,7 @@ def pivot_first_delivered(readings: DataFrame, stride: int | None = catalog.REGI
     """
     b = base("register", stride)
     aggs = [
-        F.min(F.when((b == code) & F.col("value").isNotNull(), F.struct("seq", "value")))["value"].alias(name)
+        F.min_by("value", F.when((b == code) & F.col("value").isNotNull(), F.col("seq"))).alias(name)
         for code, (name, _) in sorted(catalog.SIGNALS.items())
     ]
     return readings.groupBy(*FRAME_KEYS).agg(*aggs)

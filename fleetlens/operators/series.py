@@ -97,6 +97,7 @@ def scan(
     prev: str = "prev",
     nxt: str = "next",
     length: str = "series_rows",
+    numbered: str | None = None,
 ) -> DataFrame:
     """Position each row in its series and find its nearest non-null ``value`` on both sides.
 
@@ -104,30 +105,40 @@ def scan(
     ``nxt``: structs (pos, value) of the last non-null value at or before the row and
     the first at or after it, NULL when there is none.  Rows stay partitioned by
     (series, bucket); one summary row per bucket carries row offsets and the values
-    next to each bucket, and is joined back on (series, bucket).
+    next to each bucket, and is joined back on (series, bucket).  ``numbered`` names a column
+    that already numbers the rows of each bucket; the summary is then a plain aggregate.
     """
     keys = list(keys)
     asc = bucket_window(keys, *order, bucket=bucket)
     desc = bucket_window(keys, *[F.col(o).desc() for o in order], bucket=bucket)
-    item = F.when(F.col(value).isNotNull(), F.struct(F.col("_rn").alias("pos"), F.col(value).alias("value")))
-    rows = df.withColumn("_rn", F.row_number().over(asc)).withColumn("_item", item)
-    rows = rows.withColumn(
-        "_prev_in", F.last("_item", ignorenulls=True).over(asc.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn(
-        "_next_in", F.last("_item", ignorenulls=True).over(desc.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    summary = rows.groupBy(*keys, bucket).agg(
-        F.count(F.lit(1)).alias("_n"), F.max("_item").alias("_last"), F.min("_item").alias("_first")
+    df = df.withColumn("_rn", F.col(numbered) if numbered else F.row_number().over(asc))
+    valid = F.when(F.col(value).isNotNull(), F.col("_rn"))
+    summary = df.groupBy(*keys, bucket).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(valid).alias("_last_pos"), F.max_by(value, valid).alias("_last_value"),
+        F.min(valid).alias("_first_pos"), F.min_by(value, valid).alias("_first_value"),
     )
     by_bucket = Window.partitionBy(*keys).orderBy(bucket)
     before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"))
+
+    def in_series(name: str) -> Column:
+        """The bucket's first or last valid item, with its position in the whole series."""
+        at = F.col(f"_{name}_pos")
+        return F.when(at.isNotNull(), F.struct((F.col("_off") + at).alias("pos"), F.col(f"_{name}_value").alias("value")))
+
     carry = summary.select(
         *keys, bucket, "_off",
         F.sum("_n").over(Window.partitionBy(*keys)).cast("long").alias(length),
-        F.last(_to_series_pos("_last"), ignorenulls=True).over(before).alias("_prev_out"),
-        F.last(_to_series_pos("_first"), ignorenulls=True).over(after).alias("_next_out"),
+        F.last(in_series("last"), ignorenulls=True).over(before).alias("_prev_out"),
+        F.last(in_series("first"), ignorenulls=True).over(after).alias("_next_out"),
+    )
+    item = F.when(F.col(value).isNotNull(), F.struct(F.col("_rn").alias("pos"), F.col(value).alias("value")))
+    rows = df.withColumn("_item", item).withColumn(
+        "_prev_in", F.last("_item", ignorenulls=True).over(asc.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn(
+        "_next_in", F.last("_item", ignorenulls=True).over(desc.rowsBetween(Window.unboundedPreceding, 0))
     )
     out = rows.join(carry, [*keys, bucket])
     return (

@@ -1,8 +1,8 @@
 """Session helpers: where jobs keep checkpoints and the tables they write.
 
-Lineage is cut with ``DataFrame.checkpoint()`` or with tables written under the
-shared folder named by ``spark.checkpoint.dir``.  On a cluster that setting must
-point at shared storage; only a local session without it gets a private folder.
+Lineage is cut with tables written under the shared folder named by
+``spark.checkpoint.dir``.  On a cluster that setting must point at shared storage;
+only a local session without it gets a private folder.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "fleetlens.output.dir"
 
@@ -41,12 +41,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the session's checkpoint folder and cut its lineage there."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by jobs that are not given an explicit path.
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetlens.operators import cleaning
 from fleetlens.plans import cycle, stored
@@ -63,3 +64,16 @@ def test_series_windows_are_bucketed(spark, tables_dir):
     plan = physical(cleaning.scrub(Tables(spark, tables_dir).readings()))
     row_windows = [w for w in windows(plan) if "row_number" in w or "lag(" in w]
     assert row_windows and all("bucket" in w for w in row_windows)
+
+
+def test_cleaning_reads_the_readings_once(spark, tables_dir, scratch_dir, monkeypatch):
+    scans = []
+    write = DataFrameWriter.parquet
+
+    def counted(self, path, *args, **kwargs):
+        scans.append(physical(self._df).count("/readings.parquet"))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    cycle.scrub_readings(spark, tables_dir, out=f"{scratch_dir}/clean")
+    assert scans == [1, 0]
