@@ -7,7 +7,8 @@ there, and its backpointer.  Only boundaries within the longest piece can still
 Whenever all surviving paths meet in one boundary, the ids before it are final and leave.
 
 Where no piece of the vocabulary spans a word start or a line end, paths always meet there.
-Such stretches are encoded once and remembered.
+Such stretches are encoded once and remembered.  The new short ones of a text are searched
+together: ``ManyStretches`` takes the same steps for all of them at once, with pieces as numbers.
 
 Defined results: a NULL or empty text gives no ids and decodes to the empty text.  Repeated
 rows are encoded one by one, and other columns are ignored.
@@ -24,13 +25,14 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from fleetlens.llm.text import GROUP_BYTES, keyed_texts
+from fleetlens.llm.text import groups, keyed_texts, utf8
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 STRETCH = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
+TOGETHER = 1 << 14  # stretches searched at once
 NO_PIECE, SINGLE = float("-inf"), float("inf")
 
 
@@ -47,6 +49,133 @@ class _Stretches(dict):
         return packed
 
 
+class _Numbers:
+    """Whole numbers by 64-bit key, looked up for many keys at once."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.bits = np.uint64(64 - max(4, int(4 * len(keys)).bit_length()))
+        self.keys = np.zeros(1 << int(np.uint64(64) - self.bits), np.uint64)
+        self.values = np.full(len(self.keys), -1, np.int64)
+        place = self._place(keys)
+        while len(keys):
+            free = np.flatnonzero(self.values[place] < 0)
+            _, first = np.unique(place[free], return_index=True)
+            taken = free[first]
+            self.keys[place[taken]], self.values[place[taken]] = keys[taken], values[taken]
+            left = np.ones(len(keys), bool)
+            left[taken] = False
+            keys, values, place = keys[left], values[left], (place[left] + 1) % len(self.keys)
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.bits).astype(np.int64)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, or -1."""
+        place, out = self._place(keys), np.full(len(keys), -1, np.int64)
+        at = np.arange(len(keys))
+        while len(at):
+            found = self.values[place]
+            hit = (found >= 0) & (self.keys[place] == keys[at])
+            out[at[hit]] = found[hit]
+            going = (found >= 0) & ~hit
+            at, place = at[going], (place[going] + 1) % len(self.keys)
+        return out
+
+
+class ManyStretches:
+    """The search of ``PieceCodec.search`` over many short stretches at once.
+
+    Pieces, and characters that occur in pieces only, are numbered; ``UNKNOWN`` is any other character."""
+
+    UNKNOWN = 0
+    BASE = np.uint64(0x2545F4914F6CDD1D)
+
+    def __init__(self, codec: PieceCodec):
+        self.codec = codec
+        names = ["", *codec.piece_id, *sorted({c for p in codec.piece_id for c in p} - codec.piece_id.keys())]
+        number = {name: i for i, name in enumerate(names)}
+        self.names = names
+        self.score = np.array([codec.score.get(name, 0.0) for name in names])
+        self.single = np.array([len(name) < 2 for name in names])
+        self.halves = np.array([[number[h] for h in codec.halves.get(name, ("", ""))] for name in names])
+        self.irregular = ~self.single & (self.halves[:, 0] == 0)
+        starts = {begin: number[begin] if whole or len(begin) == 1 else -2 for begin, whole in codec.begins.items() if begin in number or not whole}
+        starts |= {name: number[name] for name in names if len(name) == 1}
+        self.begins = _Numbers(np.array([self._hash(b) for b in starts], np.uint64), np.arange(len(starts)))
+        self.piece_of = np.array([*starts.values(), self.UNKNOWN])
+        joined = {(number[p[:k]], number[p[k:]]): number[p] for p in codec.piece_id for k in range(1, len(p)) if p[:k] in number and p[k:] in number}
+        pairs = np.array(list(joined), np.uint64).reshape(-1, 2)
+        self.joined = _Numbers((pairs[:, 0] << np.uint64(32)) + pairs[:, 1], np.array(list(joined.values()), np.int64))
+        self.packed = [np.array(codec._ids(name), np.int32).tobytes() for name in names]
+
+    def _hash(self, text: str) -> int:
+        value = 0
+        for character in text:
+            value = (value * int(self.BASE) + ord(character) + 1) % (1 << 64)
+        return value
+
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``PieceCodec._stay_apart`` for many pairs of numbered pieces."""
+        apart = np.ones(len(left), bool)
+        odd = np.flatnonzero(self.irregular[left] | self.irregular[right])
+        for i in odd.tolist():
+            if left[i] != self.UNKNOWN and right[i] != self.UNKNOWN:
+                pair = self.names[left[i]], self.names[right[i]]
+                known = self.codec.apart.get(pair)
+                apart[i] = self.codec._stay_apart(*pair) if known is None else known
+        at = np.flatnonzero((left != self.UNKNOWN) & (right != self.UNKNOWN) & ~self.irregular[left] & ~self.irregular[right])
+        left, right = left[at], right[at]
+        undone, ties = np.full(len(at), NO_PIECE), np.zeros(len(at), bool)
+        while len(at):
+            whole = self.joined.get((left.astype(np.uint64) << np.uint64(32)) + right.astype(np.uint64))
+            across = np.where(whole >= 0, self.score[whole], NO_PIECE)
+            first = (across > undone) | (ties & (across == undone) & (whole >= 0))
+            apart[at[first]] = False
+            from_left = np.where(self.single[left], SINGLE, self.score[left])
+            from_right = np.where(self.single[right], SINGLE, self.score[right])
+            going = ~first & (np.minimum(from_left, from_right) < SINGLE)
+            at, left, right, from_left, from_right = at[going], left[going], right[going], from_left[going], from_right[going]
+            ties = from_left >= from_right
+            undone = np.minimum(from_left, from_right)
+            left, right = np.where(ties, left, self.halves[left, 1]), np.where(ties, self.halves[right, 0], right)
+        return apart
+
+    def encode(self, stretches: list[str]) -> list[bytes]:
+        """Packed ids of each stretch."""
+        sizes = np.array([len(x) for x in stretches])
+        longest = int(sizes.max())
+        # Texts hold no trailing zero characters here, which fixed-width strings would lose.
+        codes = np.array(stretches, f"U{longest}").view(np.uint32).reshape(len(stretches), longest).astype(np.uint64) + np.uint64(1)
+        ending = np.full((len(stretches), longest + 1), -1, np.int64)
+        width = np.zeros((len(stretches), longest + 1), np.int64)
+        ending[:, 0] = self.UNKNOWN
+        for start in range(longest):
+            rows = np.flatnonzero(sizes > start)
+            value = np.zeros(len(rows), np.uint64)
+            for end in range(start + 1, min(longest, start + self.codec.longest) + 1):
+                inside = sizes[rows] >= end
+                rows, value = rows[inside], value[inside] * self.BASE + codes[rows[inside], end - 1]
+                begins = self.begins.get(value)
+                piece = self.piece_of[begins]
+                new = np.flatnonzero((piece >= 0) & ((begins >= 0) | (end == start + 1)) & (ending[rows, end] < 0))
+                new = new[ending[rows[new], start] >= 0]
+                new = new[self.stay_apart(ending[rows[new], start], piece[new])] if start else new
+                ending[rows[new], end], width[rows[new], end] = piece[new], end - start
+                if end > start + 1 or start + 1 == longest:
+                    rows, value = rows[begins >= 0], value[begins >= 0]
+                if not len(rows):
+                    break
+        out = []
+        for stretch, size, pieces, widths in zip(stretches, sizes.tolist(), ending.tolist(), width.tolist()):
+            path = []
+            while size:
+                piece = pieces[size]
+                path.append(self.packed[piece] if piece else np.array(self.codec._ids(stretch[size - 1]), np.int32).tobytes())
+                size -= widths[size]
+            out.append(b"".join(reversed(path)))
+        return out
+
+
 class PieceCodec:
     """Encodes and decodes texts with the pieces of one BPE model."""
 
@@ -86,6 +215,7 @@ class PieceCodec:
         crossing = any(SPACE in p.lstrip(SPACE) or ("\n" in p and p != "\n") for p in self.piece_id)
         self.cut = (lambda text: [text]) if crossing else STRETCH.findall
         self.stretches = _Stretches(self)
+        self.many = ManyStretches(self)
 
     def _merge(self, text: str, least: int) -> list[str]:
         """Merge characters by the scores of what they form, until ``least`` parts or none fits."""
@@ -126,6 +256,7 @@ class PieceCodec:
                 return True
 
     def _ids(self, piece: str) -> list[int]:
+        """A piece's own id, or the ids of its bytes."""
         found = self.piece_id.get(piece)
         return [found] if found is not None else [self.byte_id[b] for b in piece.encode()]
 
@@ -161,11 +292,18 @@ class PieceCodec:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text, packed as 32-bit integers."""
-        if not text:
-            return b""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of some texts, each packed as 32-bit integers."""
         if len(self.stretches) > REMEMBERED:
             self.stretches.clear()
-        return b"".join(map(self.stretches.__getitem__, self.cut(SPACE + text.replace(" ", SPACE))))
+        cut = [self.cut(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        new = sorted({x for parts in cut for x in parts if len(x) <= LONGEST_REMEMBERED and "\0" not in x}.difference(self.stretches), key=len)
+        for first in range(0, len(new), TOGETHER):
+            some = new[first : first + TOGETHER]
+            self.stretches.update(zip(some, self.many.encode(some)))
+        return [b"".join(map(self.stretches.__getitem__, parts)) for parts in cut]
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, without the space that encoding puts before the first word."""
@@ -191,21 +329,15 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(given.value)
         for batch in batches:
-            first = size = 0
-            packed: list[bytes] = []
-            same: list[bool] = []
-            for i, text in enumerate(batch.column("text")):
-                text = text.as_py()
-                packed.append(codec.encode(text))
-                same.append(codec.decode(np.frombuffer(packed[-1], np.int32).tolist()) == text)
-                size += len(text)
-                if size > GROUP_BYTES or i + 1 == batch.num_rows:
-                    offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
-                    ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id")[first : i + 1], ids, pa.array(same, pa.bool_())], ["doc_id", "ids", "round_trip"]
-                    )
-                    first, size, packed, same = i + 1, 0, [], []
+            for first, some in groups(utf8(batch.column("text"))):
+                texts = [t.decode() for t in some]
+                packed = codec.encode_all(texts)
+                same = [codec.decode(np.frombuffer(p, np.int32).tolist()) == text for p, text in zip(packed, texts)]
+                offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
+                ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), np.int32)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, len(some)), ids, pa.array(same, pa.bool_())], ["doc_id", "ids", "round_trip"]
+                )
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, round_trip boolean"
     return keyed_texts(docs).mapInArrow(run, schema)
