@@ -17,6 +17,7 @@ columns are ignored.  Spans count characters from 0, end exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -86,35 +87,62 @@ ANNOUNCED = {
     "number": (_announced(rf"{_PHONE_WORDS}|ssn|social security"), _announced(_OTHER_NUMBERS)),
 }
 CONTEXT = 40
+BLOCK = 256
 ROUNDS = 50
 # All patterns of three votes: bits 0 to 2 for yes, bits 3 to 5 for abstentions.
 VOTES = [v for v in range(64) if not v & v >> 3]
 
 
-def _spans(pattern: str, kind: str, valid: Column | None = None, base: bool = True, rank: int = 0) -> Column:
-    """All matches of a pattern in ``text`` that pass ``valid`` (of ``m``), with their places.
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _placed(found: Column) -> Column:
+    """Matches with the places where they start and end, from the characters before each and its own.
 
-    The pieces between matches and the matches themselves add up to the places."""
-    lengths = F.transform(F.split("text", pattern, -1), F.length)
-    found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int, m: string>>").alias("out"))
+    Appending to an array copies it, so places are worked out in blocks of ``BLOCK`` matches: time
+    grows with the number of matches and not with its square."""
+    at = "array<struct<start: int, end: int, m: string, context: string>>"
 
     def step(s: Column, x: Column) -> Column:
         start = s["at"] + x["before"]
         end = start + F.length(x["m"])
-        return F.struct(end.alias("at"), F.array_append(s["out"], F.struct(start.alias("start"), end.alias("end"), x["m"].alias("m"))).alias("out"))
+        here = F.struct(start.alias("start"), end.alias("end"), x["m"].alias("m"), x["context"].alias("context"))
+        return F.struct(end.alias("at"), F.array_append(s["out"], here).alias("out"))
+
+    def in_block(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("at"), F.array().cast(at).alias("out")), step, lambda s: s["out"])
+
+    def in_blocks(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, x: n + x["before"] + F.length(x["m"])))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda s, n: F.array_append(s, F.element_at(s, -1) + n))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), in_block))
 
-    pairs = F.arrays_zip(F.slice(lengths, F.lit(1), F.size(found)).alias("before"), found.alias("m"))
-    pairs = F.transform(pairs, lambda p: F.struct(p["before"].alias("before"), p["m"].alias("m")))
-    placed = F.aggregate(pairs, nothing, step, lambda s: s["out"])
+    def cut(all_found: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.greatest(F.size(all_found), F.lit(1)) - 1) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(all_found, i * BLOCK + 1, F.lit(BLOCK)))
+
+    return _given(found, lambda f: _given(cut(f), in_blocks))
+
+
+def _spans(pattern: str, kind: str, valid: Column | None = None, base: bool = True, rank: int = 0) -> Column:
+    """All matches of a pattern in ``text`` that pass ``valid`` (of ``m``), with their places and what stands before.
+
+    The pieces between matches and the matches themselves add up to the places.  A match ends in a
+    letter or digit, which a zero stands for where the next piece begins."""
+    matched = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    pairs = F.arrays_zip(F.split("text", pattern, -1).alias("piece"), matched.alias("m"))
+    found = F.transform(pairs, lambda p, i: F.struct(
+        F.length(p["piece"]).alias("before"), p["m"].alias("m"),
+        F.substring(F.concat(F.when(i > 0, "0").otherwise(""), p["piece"]), -CONTEXT, CONTEXT).alias("context"),
+    ))
+    placed = _placed(F.filter(found, lambda x: x["m"].isNotNull()))
     if valid is not None:
         placed = F.filter(placed, valid)
     return F.transform(
         placed,
-        lambda s: F.struct(
-            s["start"], F.lit(rank).alias("rank"), s["end"], F.lit(kind).alias("kind"), F.lit(base).alias("base"), s["m"].alias("m"),
-            F.substring(F.col("text"), F.greatest(F.lit(1), s["start"] - CONTEXT + 1), F.least(F.lit(CONTEXT), s["start"])).alias("context"),
-        ),
+        lambda s: F.struct(s["start"], F.lit(rank).alias("rank"), s["end"], F.lit(kind).alias("kind"), F.lit(base).alias("base"), s["m"].alias("m"), s["context"]),
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 
 from fleetlens.llm import marked, personal_data, secret_scan
 from tests.llm.made import documents, noise
@@ -95,3 +97,12 @@ def test_random_strings_are_found_and_words_are_not(spark):
 def test_spans_as_text(spark):
     df = secret_scan.scan_secrets(documents(spark, ["token=abcdefgh12", ""])).select("doc_id", marked.as_text("spans").alias("t"), marked.of_kind("spans", "assign").alias("n"))
     assert sorted(map(tuple, df.collect())) == [(1, "assign:0:16", 1), (2, "", 0)]
+
+
+def test_time_grows_with_the_number_of_matches(spark):
+    source = random.Random(0)
+    text = ", ".join(f"10.0.{i % 300}.7" if i % 4 == 0 else str(source.randint(10, 99_999)) for i in range(200_000))
+    began = time.monotonic()
+    found = _base(personal_data.find_personal_data(documents(spark, [text])))
+    assert time.monotonic() - began < 60
+    assert found[1] == _plain_personal_data(text)
