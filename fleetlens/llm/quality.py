@@ -7,10 +7,13 @@ and covariance from them, repeat.  Texts whose Mahalanobis distance exceeds a fi
 are rejected.  Every step is a grouped aggregate over one narrow stored table, so a source
 that holds a third of all texts is summed in many tasks.
 
+A group's centre and covariance are blended with those of its language, and these with those of
+the whole corpus, as if ``PRIOR_TEXTS`` texts of the wider group belonged to the narrower one.  So a
+source of a few texts is judged mostly by its language, and a large one by itself.
+
 Defined results: a NULL or empty text has no words and fails the fixed rules.  NULL languages
-or sources form groups like any other value.  Groups with fewer than ``MIN_GROUP`` texts share
-one estimate; if these are still fewer than ``MIN_GROUP``, only the fixed rules apply to them.
-Repeated rows are judged one by one, and an empty table gives an empty table.
+or sources form groups like any other value.  A group in which all texts fail the fixed rules has
+no estimate and needs none.  Repeated rows are judged one by one, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 MARKS = b"!?.,;:"
 
-MIN_GROUP = 60
+PRIOR_TEXTS = 60
 CORE_SHARE = 0.75
 STEPS = 4
 # Squared distance beyond which a vector is an outlier.  The statistics have heavier tails than a
@@ -138,44 +141,71 @@ def _distance() -> Column:
     return sum(terms[1:], terms[0])
 
 
+def _moments(frame: pd.DataFrame, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count, mean and covariance of each row's count, sums and sums of products."""
+    size = len(_STATS)
+    n = frame[f"{prefix}n"].to_numpy(float)
+    centre = np.array(frame[f"{prefix}first"].tolist(), float).reshape(-1, size) / n[:, None]
+    second = np.array(frame[f"{prefix}second"].tolist(), float).reshape(-1, size, size) / n[:, None, None]
+    return n, centre, second - centre[:, :, None] * centre[:, None, :]
+
+
+def blended(own: tuple[np.ndarray, ...], wider: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """Estimates (count, centre, covariance) with ``PRIOR_TEXTS`` texts of a wider group added to each."""
+    n, centre, spread = own
+    weight = n / (n + PRIOR_TEXTS)
+    mean = weight[:, None] * centre + (1 - weight)[:, None] * wider[1]
+    return n, mean, weight[:, None, None] * spread + (1 - weight)[:, None, None] * wider[2]
+
+
+def _totals(sums: DataFrame, *keys: str) -> DataFrame:
+    size = len(_STATS)
+    return sums.groupBy(*keys).agg(
+        F.sum("n").alias("wide_n"),
+        F.array(*(F.sum(F.col("first")[i]) for i in range(size))).alias("wide_first"),
+        F.array(*(F.sum(F.col("second")[i]) for i in range(size * size))).alias("wide_second"),
+    )
+
+
 def _estimates(sums: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group from its count, sums and sums of products."""
+    """Blended centre and inverse covariance of each group from its count, sums and sums of products."""
     size = len(_STATS)
     floor = np.diag(np.square(FLOORS))
+    corpus = _moments(_totals(sums).where("wide_n > 0").toPandas(), "wide_")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            first = np.array(frame["first"].tolist(), float).reshape(-1, size)
-            second = np.array(frame["second"].tolist(), float).reshape(-1, size, size)
-            n = frame["n"].to_numpy(float)
-            centre = first / n[:, None]
-            spread = second / n[:, None, None] - centre[:, :, None] * centre[:, None, :]
+            _, centre, spread = blended(_moments(frame), blended(_moments(frame, "wide_"), corpus))
             inverse = np.linalg.inv(spread * CORE_FACTOR + floor)
-            yield pd.DataFrame({"part": frame["part"], "centre": list(centre), "inverse": list(inverse.reshape(-1, size * size))})
+            yield pd.DataFrame({"part": frame["part"], "language": frame["language"], "centre": list(centre), "inverse": list(inverse.reshape(-1, size * size))})
 
-    return sums.mapInPandas(run, "part string, centre array<double>, inverse array<double>")
+    with_language = sums.join(_totals(sums, "language"), "language")
+    return with_language.mapInPandas(run, "part string, language string, centre array<double>, inverse array<double>")
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant centre and inverse covariance for each value of ``part``."""
+    """Minimum-covariance-determinant centre and inverse covariance for each value of ``part``, a part of a ``language``.
+
+    Everything joined to the vectors is stored first: a row for each group, small enough for Spark to
+    send it to the vectors, which stay where they are."""
     size = len(_STATS)
-    quartiles = vectors.groupBy("part").agg(*(F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(x) for x in _STATS))
+    quartiles = vectors.groupBy("part", "language").agg(*(F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(x) for x in _STATS))
     spread = [F.pow((F.col(x)[2] - F.col(x)[0]) / 1.349, 2) + f * f for x, f in zip(_STATS, FLOORS)]
     current = quartiles.select(
-        "part",
+        "part", "language",
         F.array(*(F.col(x)[1] for x in _STATS)).alias("centre"),
         F.array(*(1 / spread[i] if i == j else F.lit(0.0) for i in range(size) for j in range(size))).alias("inverse"),
     )
     for _ in range(STEPS):
         current = stored(current)
-        near = vectors.join(current, "part").withColumn("d", _distance())
-        edge = near.groupBy("part").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("edge"))
+        near = vectors.join(current.drop("language"), "part").withColumn("d", _distance())
+        edge = stored(near.groupBy("part").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("edge")))
         core = near.join(edge, "part").where("d <= edge")
         products = [F.sum(F.col(a) * F.col(b)) for a in _STATS for b in _STATS]
-        sums = core.groupBy("part").agg(
+        sums = core.groupBy("part", "language").agg(
             F.count("*").alias("n"), F.array(*(F.sum(x) for x in _STATS)).alias("first"), F.array(*products).alias("second")
         )
-        current = _estimates(sums)
+        current = _estimates(stored(sums))
     return stored(current)
 
 
@@ -183,25 +213,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """Counts of every document with ``base_failed``, ``distance`` (squared) and ``kept``."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     counted = stored(count_texts(docs).withColumn("base_failed", failed))
-    group = ["lang", "source"]
-    vectors = counted.select(*group, *(x.alias(n) for x, n in zip(_statistics(), _STATS)), "base_failed")
-    # Groups with too few texts for an estimate of their own get the NULL-free name "".
-    sizes = stored(
-        vectors.where(~F.col("base_failed")).groupBy(*group).agg(F.count("*").alias("texts")).select(
-            F.col("lang").alias("group_lang"), F.col("source").alias("group_source"),
-            F.when(F.col("texts") >= MIN_GROUP, F.to_json(F.struct(*group))).otherwise("").alias("own"),
-        )
-    )
-    same = F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(F.col("group_source"))
-
-    def placed(df: DataFrame) -> DataFrame:
-        part = F.coalesce("own", F.lit("")).alias("part")
-        return df.join(sizes, same, "left").select(*df.columns, part)
-
-    usable = placed(vectors.where(~F.col("base_failed"))).select("part", *_STATS)
-    enough = usable.groupBy("part").agg(F.count("*").alias("texts")).where(F.col("texts") >= MIN_GROUP).select("part")
-    estimates = robust_estimates(usable.join(enough, "part", "left_semi"))
-    judged = placed(counted.withColumns(dict(zip(_STATS, _statistics())))).join(estimates, "part", "left")
+    group = {"part": F.to_json(F.struct("lang", "source")), "language": F.to_json(F.struct("lang"))}
+    vectors = counted.where(~F.col("base_failed")).select(*(c.alias(n) for n, c in group.items()), *(x.alias(n) for x, n in zip(_statistics(), _STATS)))
+    estimates = robust_estimates(vectors).drop("language")
+    judged = counted.withColumns(dict(zip(_STATS, _statistics())) | {"part": group["part"]}).join(estimates, "part", "left")
     distance = F.when(~F.col("base_failed"), _distance())
     kept = ~F.col("base_failed") & F.coalesce(distance <= CUT_OFF, F.lit(True))
     return judged.select("doc_id", "lang", "source", *COUNTS, "base_failed", distance.alias("distance"), kept.alias("kept"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from fleetlens.llm import quality
 from tests.llm.made import SCHEMA, documents, noise, table
 
@@ -44,3 +47,37 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     kept = {r.doc_id: r.kept for r in quality.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert sum(kept[i] for i in range(400)) >= 398
     assert not any(kept[i] for i in range(400, 408))
+
+
+def test_estimates_of_groups_of_any_size_match_numpy(spark):
+    source = np.random.default_rng(2)
+    names, size = [f"x{i}" for i in range(len(quality.FLOORS))], len(quality.FLOORS)
+    groups = {("a", "en"): 400, ("b", "en"): 10, ("c", "en"): 1, ("d", "de"): 90}
+    rows = {part: source.normal(i, 0.3, (n, size)) for i, (part, n) in enumerate(groups.items())}
+    vectors = spark.createDataFrame([(*part, *map(float, x)) for part, xs in rows.items() for x in xs], ["part", "language", *names])
+
+    def at(values, share):
+        return np.sort(values, axis=0)[max(math.ceil(share * len(values)) - 1, 0)]
+
+    floor = np.diag(np.square(quality.FLOORS))
+    centre = {p: at(x, 0.5) for p, x in rows.items()}
+    inverse = {p: np.diag(1 / (((at(x, 0.75) - at(x, 0.25)) / 1.349) ** 2 + np.diag(floor))) for p, x in rows.items()}
+    for _ in range(quality.STEPS):
+        core = {}
+        for part, x in rows.items():
+            d = np.einsum("ni,ij,nj->n", x - centre[part], inverse[part], x - centre[part])
+            core[part] = x[d <= at(d, quality.CORE_SHARE)]
+
+        def blend(x, wider):
+            share = len(x) / (len(x) + quality.PRIOR_TEXTS)
+            return tuple(share * own + (1 - share) * wide for own, wide in zip((x.mean(axis=0), np.cov(x.T, bias=True)), wider))
+
+        corpus = np.concatenate(list(core.values()))
+        corpus = corpus.mean(axis=0), np.cov(corpus.T, bias=True)
+        for part in rows:
+            language = blend(np.concatenate([x for p, x in core.items() if p[1] == part[1]]), corpus)
+            centre[part], spread = blend(core[part], language)
+            inverse[part] = np.linalg.inv(spread * quality.CORE_FACTOR + floor)
+    for row in quality.robust_estimates(vectors).collect():
+        part = row.part, row.language
+        assert np.allclose(row.centre, centre[part]) and np.allclose(row.inverse, inverse[part].ravel())
