@@ -12,15 +12,16 @@ import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.plans import cycle, fleet, inventory, report, stored
+from fleetlens.plans import cycle, fleet, intake, inventory, maintenance, report, stored
 from fleetlens.streaming import jobs as streams
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of (spark, tables_dir), by name."""
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (cycle, fleet, inventory, report, stored):
+    for module in (cycle, fleet, intake, inventory, maintenance, report, stored):
         for name, fn in vars(module).items():
             if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
                 if list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]:
@@ -50,9 +51,13 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = SparkSession.builder.appName(f"fleetlens-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.tables_dir)
+    if args.format == "csv":
+        # CSV holds no lists; they are written as JSON text.
+        lists = {name for name, kind in result.dtypes if kind.startswith(("array", "map", "struct"))}
+        result = result.select(*(F.to_json(c).alias(c) if c in lists else c for c in result.columns))
     writer = result.write.mode("overwrite").format(args.format)
     if args.format == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.option("header", "true").option("escape", '"')
     writer.save(args.out)
     return 0
 
