@@ -8,13 +8,12 @@ labels, so each different word of a group of texts is read once.
 The network is fitted in numpy, by backpropagation through time, on a sample whose size is
 bounded by ``SAMPLE_TEXTS`` and ``SAMPLE_CHARACTERS``; languages are drawn in equal parts.
 
-Defined results: a text that is NULL or has no letter is ``und`` with score 0, and so is every
+Defined results: a text that is NULL or has no letter (signs such as ``²`` are none) is ``und`` with score 0, and so is every
 text if no labelled text exists.  Repeated rows give equal rows, and other columns are ignored.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,7 +33,6 @@ ROUNDS = 300
 BATCH = 256
 RATE = 0.015
 GROUP_BYTES = 1 << 23
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -188,7 +186,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         for batch in batches:
             shares = document_probabilities(given.value, utf8(batch.column("text")))
             shares = np.concatenate((shares, np.full((len(shares), 1), 1e-12)), axis=1)
-            lettered = np.array([bool(LETTER.search(t.as_py())) for t in batch.column("text")], bool)
+            lettered = np.array([any(map(str.isalpha, t.as_py())) for t in batch.column("text")], bool)
             best = np.where(lettered, shares.argmax(axis=1), len(names) - 1)
             score = np.where(best < len(names) - 1, np.clip(shares.max(axis=1), 0, 1), 0.0)
             yield pa.RecordBatch.from_arrays(
