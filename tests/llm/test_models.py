@@ -46,10 +46,10 @@ def test_languages_of_held_out_documents(spark):
 
 
 def test_texts_without_letters_are_unknown(spark):
-    texts = ["12 34 !?", "", None, "der Hund und die Katze", "the dog and the cat"]
+    texts = ["12 34 !?", "", None, "der Hund und die Katze", "the dog and the cat", "10 ² ½"]
     docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") == 4, "de").otherwise("en"))
     found = {r.doc_id: r for r in language_id.identify_languages(docs, docs).collect()}
-    assert [found[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3
+    assert [found[i].lang_pred for i in (1, 2, 3, 6)] == ["und"] * 4
     assert found[4].lang_pred == "de" and found[5].lang_pred == "en" and 0 <= found[4].score <= 1
 
 
