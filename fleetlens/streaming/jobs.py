@@ -25,7 +25,7 @@ from fleetlens.plans.cycle import metric_snapshots
 from fleetlens.session import fresh_dir, job_dir
 from fleetlens.sources import sinks
 from fleetlens.sources.tables import nan_to_null, read_metric_text
-from fleetlens.streaming.sources import ClosableStream, file_stream
+from fleetlens.streaming.sources import ClosableStream, file_stream, table_stream
 
 
 BATCH_COLUMN = "batch"
@@ -203,7 +203,7 @@ def frame_stream(readings: DataFrame, sink: str, checkpoint: str, trigger: dict
 def run_frames(spark: SparkSession, tables_dir: str, delay: str = "72 hours", **source) -> DataFrame:
     """Stream a folder's raw readings into frames, flushing at the end; returns the frames."""
     out = fresh_dir(spark, tables_dir, "stream_frames")
-    data = file_stream(spark, tables_dir, catalog.READINGS, "readings.parquet", **source)
+    data = table_stream(spark, tables_dir, "readings", catalog.READINGS, **source)
     src = ClosableStream(spark, data, catalog.READINGS, f"{out}/control")
     _run_to_end(frame_stream(src.with_watermark(delay), f"{out}/frames", f"{out}/checkpoint", {"availableNow": True}))
     src.close()
@@ -224,7 +224,7 @@ def windowed_kpi_stream(clean: DataFrame, sink: str, checkpoint: str, window_min
 def run_windowed_kpis(spark: SparkSession, tables_dir: str, delay: str = "2 hours", **source) -> DataFrame:
     """Stream a folder's clean readings into hourly KPIs, flushing at the end."""
     out = fresh_dir(spark, tables_dir, "stream_windowed_kpis")
-    data = file_stream(spark, tables_dir, catalog.CLEAN, "scrubbed_history.parquet", **source)
+    data = table_stream(spark, tables_dir, "scrubbed_history", catalog.CLEAN, **source)
     src = ClosableStream(spark, data, catalog.CLEAN, f"{out}/control")
     for close in (False, True):
         if close:
@@ -267,7 +267,7 @@ def anomaly_stream(frames_stream: DataFrame, sink: str, tails: str, checkpoint:
 def run_anomalies(spark: SparkSession, tables_dir: str, delay: str = "24 hours", **source) -> DataFrame:
     """Stream a folder's clean readings into frames and evaluate the rules on them, flushing at the end."""
     out = fresh_dir(spark, tables_dir, "stream_anomalies")
-    data = file_stream(spark, tables_dir, catalog.CLEAN, "scrubbed_history.parquet", **source)
+    data = table_stream(spark, tables_dir, "scrubbed_history", catalog.CLEAN, **source)
     src = ClosableStream(spark, data, catalog.CLEAN, f"{out}/control")
     for close in (False, True):
         if close:
@@ -350,7 +350,7 @@ def run_merge_flag_events(spark: SparkSession, tables_dir: str, **source) -> Dat
     table = f"{out}/metric_snapshots"
     stored = snapshots.load(read_metric_text(spark, f"{tables_dir.rstrip('/')}/metric_history.parquet"))
     sinks.write_by_date(stored, table)
-    stream = file_stream(spark, tables_dir, catalog.FLAG_EVENTS, "flag_events.parquet", **source)
+    stream = table_stream(spark, tables_dir, "flag_events", catalog.FLAG_EVENTS, **source)
     _run_to_end(merge_event_stream(stream, table, f"{out}/checkpoint", f"{out}/discarded", {"availableNow": True}))
     return sinks.read_back(spark, table, catalog.METRICS)
 
@@ -405,7 +405,7 @@ def _replace_buckets(df: DataFrame, path: str) -> None:
 def run_analytics_refresh(spark: SparkSession, tables_dir: str, out: str | None = None, **source) -> DataFrame:
     """Stream a folder's raw readings through the refresh; returns the snapshot table."""
     out = out or fresh_dir(spark, tables_dir, "stream_analytics_refresh")
-    stream = file_stream(spark, tables_dir, catalog.READINGS, "readings.parquet", **source)
+    stream = table_stream(spark, tables_dir, "readings", catalog.READINGS, **source)
     _run_to_end(analytics_refresh_stream(stream, out, f"{out}/checkpoint", trigger={"availableNow": True}))
     metrics = spark.read.schema(catalog.METRICS + ", node_bucket INT").parquet(f"{out}/metrics")
     return metrics.drop("node_bucket")
@@ -439,7 +439,7 @@ def start_fleet_analytics(snapshots_stream: DataFrame, out: str) -> list[Streami
 def run_fleet_analytics(spark: SparkSession, tables_dir: str, out: str | None = None, **source) -> DataFrame:
     """Log and analyse a folder's gateway snapshots to the end; returns the metric snapshots."""
     out = out or job_dir(spark, tables_dir, "stream_fleet_analytics")
-    stream = file_stream(spark, tables_dir, catalog.POLL_SNAPSHOTS, "poll_snapshots.parquet", **source)
+    stream = table_stream(spark, tables_dir, "poll_snapshots", catalog.POLL_SNAPSHOTS, **source)
     _run_to_end(log_snapshots(stream, out, {"availableNow": True}))
     _run_to_end(analyse_log(spark, out, {"availableNow": True}))
     if not sinks.path_exists(spark, f"{out}/metrics"):

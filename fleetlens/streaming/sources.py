@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.sources.sinks import make_dirs
+from fleetlens.session import table_path
+from fleetlens.sources.sinks import is_folder, make_dirs
 
 END_TS = dt.datetime(9000, 1, 1)
 CONTROL_COLUMN = "_end_of_input"
@@ -44,6 +45,14 @@ def file_stream(
     return reader.load(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str | StructType, **source) -> DataFrame:
+    """A stream of one stored table of a folder, which is a single file or a folder of files."""
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema, **source)
+    return file_stream(spark, tables_dir, schema, f"{name}.parquet", **source)
+
+
 class ClosableStream:
     """A data stream plus an end-of-input control stream kept in ``control_dir``."""
 

@@ -267,3 +267,22 @@ def test_lost_events_are_counted_before_the_table_is_touched(spark, scratch_dir)
     sinks.replace_by_date(row.limit(0), f"{scratch_dir}/metrics")
     assert merge() == 1
     assert [r.anomaly_flags for r in sinks.read_back(spark, f"{scratch_dir}/metrics", catalog.METRICS).collect()] == [["A", "B"]]
+
+
+FROM_FOLDERS = [
+    "analytics_refresh",
+    "frames",
+    "merge_flag_events",
+    "fleet_analytics",
+]
+
+
+@pytest.mark.parametrize("job", FROM_FOLDERS)
+def test_tables_stored_as_folders_are_streamed_whole(spark, tables_dir, scratch_dir, job):
+    for name in os.listdir(tables_dir):
+        if name.startswith(("readings", "register_", "flag_", "poll_", "telemetry_", "scrubbed_", "metric_")):
+            spark.read.parquet(f"{tables_dir}/{name}").repartition(3).write.parquet(f"{scratch_dir}/{name}")
+    run = getattr(jobs, f"run_{job}")
+    want, got = run(spark, tables_dir), run(spark, scratch_dir)
+    assert want.count() > 0
+    assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
