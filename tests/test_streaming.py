@@ -272,6 +272,7 @@ def test_lost_events_are_counted_before_the_table_is_touched(spark, scratch_dir)
 FROM_FOLDERS = [
     "analytics_refresh",
     "flag_counts",
+    "ingest_snapshots",
     "frames",
     "merge_flag_events",
     "fleet_analytics",
