@@ -164,7 +164,7 @@ LATEST_TABLE = "node_id STRING, register INT, ts TIMESTAMP, value DOUBLE, node_b
 def run_latest_values(spark: SparkSession, tables_dir: str, out: str | None = None, **source) -> DataFrame:
     """Stream a folder's register writes to the end; returns the latest-value table."""
     out = out or fresh_dir(spark, tables_dir, "stream_latest_values")
-    stream = file_stream(spark, tables_dir, catalog.REGISTER_UPDATES, "register_updates.parquet", **source)
+    stream = table_stream(spark, tables_dir, "register_updates", catalog.REGISTER_UPDATES, **source)
     _run_to_end(latest_value_stream(stream, f"{out}/latest", f"{out}/checkpoint", trigger={"availableNow": True}))
     return spark.read.schema(LATEST_TABLE).parquet(f"{out}/latest").drop("node_bucket")
 

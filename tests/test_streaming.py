@@ -273,6 +273,7 @@ FROM_FOLDERS = [
     "analytics_refresh",
     "flag_counts",
     "ingest_snapshots",
+    "latest_values",
     "frames",
     "merge_flag_events",
     "fleet_analytics",
