@@ -298,7 +298,7 @@ def validate_export_stream(export_stream: DataFrame, valid_table: str, quarantin
 def run_validate_export(spark: SparkSession, tables_dir: str, out: str | None = None, **source) -> DataFrame:
     """Stream a folder's text export to the end; returns valid and quarantined rows."""
     out = out or fresh_dir(spark, tables_dir, "stream_validate_export")
-    stream = file_stream(spark, tables_dir, catalog.TELEMETRY_EXPORT, "telemetry_export.parquet", **source)
+    stream = table_stream(spark, tables_dir, "telemetry_export", catalog.TELEMETRY_EXPORT, **source)
     _run_to_end(validate_export_stream(stream, f"{out}/raw", f"{out}/quarantine", f"{out}/checkpoint",
                                        {"availableNow": True}))
     typed = "row_id BIGINT, ts TIMESTAMP, node_id STRING, register INT, value DOUBLE, quality INT"

@@ -274,6 +274,7 @@ FROM_FOLDERS = [
     "flag_counts",
     "ingest_snapshots",
     "latest_values",
+    "validate_export",
     "frames",
     "merge_flag_events",
     "fleet_analytics",
