@@ -153,6 +153,15 @@ def test_repeated_lines_with_few_comparisons_per_list(spark, monkeypatch):
     assert [r.text for r in rows] == _plain_lines(texts)
 
 
+def test_sets_with_a_longer_list_stay_open_beside_their_candidates(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "EARLIER", 2)
+    listed = spark.createDataFrame(
+        [(7, i, 0, i, 10, 0, 0, 0) for i in range(1, 5)], "word int, doc_id long, line int, key long, size int, at int, odd_a long, odd_b long"
+    )
+    found = {(r.key, r.earlier) for r in line_dedup._first_candidates(listed).collect()}
+    assert found == {(2, 1), (3, 2), (3, 1), (4, 3), (4, 2), (4, None)}
+
+
 def test_one_of_two_similar_lines_stays_in_texts_without_an_id(spark):
     line = lambda i, end: " ".join(f"w{i}x{j}" for j in range(12)) + end
     texts = [t for i in range(24) for t in ("\n" * (i % 2) + line(i, " a"), line(i, " b"))]
