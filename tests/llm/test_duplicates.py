@@ -162,6 +162,16 @@ def test_sets_with_a_longer_list_stay_open_beside_their_candidates(spark, monkey
     assert found == {(2, 1), (3, 2), (3, 1), (4, 3), (4, 2), (4, None)}
 
 
+def test_an_early_match_is_found_behind_many_near_ones(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "EARLIER", 2)
+    shared = [f"s{i}" for i in range(14)]
+    # Each other line shares 14 of 20 words with the first; only the last one is a near copy of it.
+    texts = [" ".join(shared + [f"t{n}x{i}" for i in range(6)]) for n in range(8)]
+    texts.append(texts[0].replace("t0x5", "other"))
+    rows = line_dedup.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == _plain_lines(texts) == [*texts[:-1], ""]
+
+
 def test_one_of_two_similar_lines_stays_in_texts_without_an_id(spark):
     line = lambda i, end: " ".join(f"w{i}x{j}" for j in range(12)) + end
     texts = [t for i in range(24) for t in ("\n" * (i % 2) + line(i, " a"), line(i, " b"))]
