@@ -77,6 +77,17 @@ def with_flags(frames: DataFrame, threshold: float = catalog.POWER_RATIO_THRESHO
     return frames.withColumn("flags", rules.combine_flags(*rule_columns(threshold)))
 
 
+def with_rolling_flags(
+    frames: DataFrame, width: int = catalog.ROLLING_WINDOW, threshold: float = catalog.POWER_RATIO_THRESHOLD
+) -> DataFrame:
+    """``with_rolling`` and ``with_flags`` in one.  Rules on single frames are settled first, so that the
+    rolling windows move no signals that only those rules need."""
+    (name, _), *single = rule_columns(threshold)
+    f = with_rolling(frames.withColumn("_single", rules.combine_flags(*single)), width)
+    low = F.when(rules.low_power_ratio("rolling_ratio", threshold), name)
+    return f.withColumn("flags", F.concat_ws(";", low, F.when(F.col("_single") != "", F.col("_single")))).drop("_single")
+
+
 def detect(frames: DataFrame, threshold: float = catalog.POWER_RATIO_THRESHOLD) -> DataFrame:
     """Flagged frames only: (node_id, ts, flags)."""
     return with_flags(frames, threshold).where(F.col("flags") != "").select("node_id", "ts", "flags")

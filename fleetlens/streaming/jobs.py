@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import catalog
 from fleetlens.operators import anomaly, frames as fr, ingest, kpis, snapshots
-from fleetlens.operators.cleaning import annotated, clean_rows, in_order
-from fleetlens.plans.cycle import metric_snapshots
+from fleetlens.operators.cleaning import clean_rows
+from fleetlens.plans.cycle import annotated_readings, metric_snapshots
 from fleetlens.session import fresh_dir, job_dir
 from fleetlens.sources import sinks
 from fleetlens.sources.tables import nan_to_null, read_metric_text
@@ -389,8 +389,8 @@ def analytics_refresh_stream(readings_stream: DataFrame, out: str, checkpoint: s
             _replace_buckets(_staged(rows, path, batch_id), path)
 
         history = stored(raw_path, catalog.READINGS, "left_semi").drop("node_bucket")
-        with sinks.kept_while_used(in_order(history.withColumn("value", nan_to_null("value")))) as rows:
-            publish(clean_rows(annotated(rows)), clean_path, catalog.CLEAN)
+        with annotated_readings(history.withColumn("value", nan_to_null("value")), history.count()) as annotated:
+            publish(clean_rows(annotated), clean_path, catalog.CLEAN)
         # Metrics are built from the stored clean rows: the write above cuts the lineage.
         publish(metric_snapshots(stored(clean_path, catalog.CLEAN, "left_semi").drop("node_bucket")), metrics_path, catalog.METRICS)
         batch.unpersist()
