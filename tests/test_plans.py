@@ -4,6 +4,7 @@ partitioned, and scans read only the columns a job uses."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -77,3 +78,10 @@ def test_cleaning_reads_the_readings_once(spark, tables_dir, scratch_dir, monkey
     monkeypatch.setattr(DataFrameWriter, "parquet", counted)
     cycle.scrub_readings(spark, tables_dir, out=f"{scratch_dir}/clean")
     assert scans == [1, 0]
+
+
+def test_more_readings_are_cleaned_in_more_parts(spark, tables_dir):
+    readings = Tables(spark, tables_dir).readings()
+    with cycle.annotated_readings(readings, 40 * cycle.READINGS_PER_TASK) as annotated:
+        by_day = re.findall(r"hashpartitioning\(node_id#\d+, register#\d+, bucket#\w+, 40\), REPARTITION_BY_NUM", physical(annotated))
+        assert len(by_day) == 1
