@@ -26,10 +26,11 @@ def add_raw(spark: SparkSession, rows: DataFrame, source: str, number: str, raw_
     """Append readings of one source to the raw table; rows that it already holds are not added again.
 
     ``number`` names the column that orders and identifies the source's rows."""
+    place = SOURCES.index(source)
     given = rows.select(
-        F.lit(SOURCES.index(source)).alias("source"), F.col(number).alias("number"), "ts", "node_id", "register", "value", "quality"
+        F.lit(place).alias("source"), F.col(number).alias("number"), "ts", "node_id", "register", "value", "quality"
     )
-    append_new(spark, given, raw_path, given.columns)
+    append_new(spark, given, raw_path, given.columns, among=F.col("source") == place)
 
 
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import catalog
@@ -145,15 +145,18 @@ def hourly_held_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registers.sample_and_hold(points, 3600).select("node_id", "register", "ts", "value")
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], among: Column | None = None) -> DataFrame:
     """Append the rows whose ``keys`` (NULL equals NULL) are not yet in the table at ``path``.
 
     Rows with a ``ts`` are partitioned by date, and only their own dates are searched.  A table that
-    was written without any rows has no files to tell its columns; they are those of ``rows``."""
+    was written without any rows has no files to tell its columns; they are those of ``rows``.
+    ``among`` tells which stored rows can be alike at all, so that others are not searched."""
     dated = "ts" in rows.columns
     if sinks.path_exists(spark, path):
         columns = sinks.with_date(rows) if dated else rows
         seen = spark.read.schema(columns.schema).parquet(path)
+        if among is not None:
+            seen = seen.where(among)
         if dated:
             first, last = rows.agg(F.min(utc_date("ts")), F.max(utc_date("ts"))).first()
             seen = seen.where(F.col(sinks.DATE_COLUMN).between(F.lit(first), F.lit(last)))

@@ -49,3 +49,12 @@ def test_settings_and_quarantine(spark, scratch_dir):
     assert got.where(F.element_at("anomaly_flags", 1) == "LOW_POWER_RATIO").count() == 2
     bad = spark.read.parquet(f"{scratch_dir}/out/quarantine").collect()
     assert [(r.row_id, r.text_timestamp, r.reason) for r in bad] == [(1, "yesterday", "timestamp")]
+
+
+def test_only_rows_of_the_same_source_are_searched(spark, scratch_dir, monkeypatch):
+    """Rows of one source cannot repeat those of another, so loading it reads none of theirs."""
+    asked = []
+    monkeypatch.setattr(intake, "append_new", lambda *args, **more: asked.append(str(more["among"])))
+    rows = spark.sql("SELECT 1L snap_id, timestamp'2026-02-01 00:00:00' ts, 'wind_01' node_id, 0 register, 5D value, 0 quality")
+    intake.add_raw(spark, rows, "snapshots", "snap_id", f"{scratch_dir}/raw")
+    assert len(asked) == 1 and "source" in asked[0] and "1" in asked[0]
