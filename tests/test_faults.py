@@ -54,6 +54,11 @@ def test_stage_counts_of_no_readings(spark, scratch_dir):
     assert [tuple(r) for r in cycle.stage_counts(spark, scratch_dir).collect()] == [(0, 0, 0, 0, 0)]
 
 
+def test_stage_counts_of_readings_without_values(spark, scratch_dir):
+    readings(spark, [(1, 0, "wind_01", 2, None), (2, 60, "wind_01", 2, None), (3, 60, "wind_01", 2, None)]).write.parquet(f"{scratch_dir}/readings.parquet")
+    assert [tuple(r) for r in cycle.stage_counts(spark, scratch_dir).collect()] == [(3, 1, 0, 0, 0)]
+
+
 def test_text_fields(spark):
     long = "A" * 100_000
     rows = [(f'["{long}"]', "2026-03-01T00:00:00+00:00\n"), ('["a", "b\\"c"]', "2026-03-01T00:00:00+00:00"), ("[1]", "x")]
