@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from fleetlens.operators import cleaning
 from fleetlens.plans import cycle, stored
+from fleetlens.sources import sinks
 from fleetlens.sources.tables import Tables
 from tests.conftest import data_root
 
@@ -85,3 +86,18 @@ def test_more_readings_are_cleaned_in_more_parts(spark, tables_dir):
     with cycle.annotated_readings(readings, 40 * cycle.READINGS_PER_TASK) as annotated:
         by_day = re.findall(r"hashpartitioning\(node_id#\d+, register#\d+, bucket#\w+, 40\), REPARTITION_BY_NUM", physical(annotated))
         assert len(by_day) == 1
+
+
+def test_clean_readings_are_written_without_sorting_them_by_date(spark, tables_dir, scratch_dir, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, open_dates = spark.conf.get(setting), []
+    write = DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        open_dates.append(int(spark.conf.get(setting)))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    cycle.scrub_readings(spark, tables_dir, out=f"{scratch_dir}/clean")
+    assert open_dates == [int(before), sinks.OPEN_DATES]
+    assert spark.conf.get(setting) == before
