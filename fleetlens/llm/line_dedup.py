@@ -6,13 +6,13 @@ the order of ``doc_id`` and line number, has a Jaccard similarity of ``SIMILARIT
 it.  Shorter lines always stay.  White space between words counts as one character, and a
 Chinese, Japanese or Korean character as three, as it says about as much as three letters.
 
-Equal sets are first joined into one, stored as its first line; sets of up to three words can match
+Equal sets are first joined into one, stored with one of its lines; sets of up to three words can match
 no others.  The words of each set are ordered by rarity in these lines.  Two similar sets share a
 word among the first fifth (prefix filter), so sets are listed under those words only, and not under
 words that occur once.  Along each list, a set is compared with earlier ones by length, by the places
 of the shared word, and by the least number of words in which they must differ: each set carries, for
 128 classes of words, whether it has an odd number of them.  What passes is verified on the words
-themselves.  Texts are read twice to find the sets, and once to cut them.
+themselves.  Texts are read once to find the sets, and once to cut them.
 
 A text keeps its short lines and those where a set without an earlier match comes first.
 
@@ -45,11 +45,11 @@ from fleetlens.llm.text import NOT_SPACE, groups, joined, mixed, span_hashes, sp
 MIN_WORDS = 5
 MIN_CHARACTERS = 30
 SIMILARITY = 0.8  # the integer bounds below hold for this value: 4/5, and 4/9 of both lengths
+# What one list does for a set before the set is left to the comparison with whole lists.  A candidate
+# that differs by half of what is allowed, or less, is likely to match and counts as ``CLOSE`` others.
 EARLIER = 2048
-HANDED_ON = 4
-
-# Sets come in the order of their first ``doc_id`` and line, then of their keys, in lists and comparisons alike.
-_PLACE = ("doc_id", "line", "same", "place")
+HANDED_ON = 64
+CLOSE = 16
 
 # Characters that the first byte of one counts as; U+3000 to U+DFFF and U+10000 to U+3FFFF count as three.
 _WIDTH = np.ones(256, np.uint8)
@@ -98,7 +98,6 @@ class _Sets:
         self.line_start = np.concatenate(([0], lines.breaks + 1))[line]
         self.data = lines.data
         self.same = same[self.text]
-        self.place = mixed(self.same.view(np.uint64) + mixed(self.line.astype(np.uint64)))
 
 
 def _scan(docs: DataFrame, columns: str, build: Callable[[_Sets], tuple[np.ndarray, list]]) -> DataFrame:
@@ -119,24 +118,25 @@ def _scan(docs: DataFrame, columns: str, build: Callable[[_Sets], tuple[np.ndarr
     return docs.select("doc_id", "same", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}")
 
 
-def _places(sets: _Sets) -> tuple[np.ndarray, list]:
-    """Every long line with its place and the key of its set."""
-    return np.arange(len(sets.key)), [sets.same, sets.line.astype(np.int32), sets.place.view(np.int64), sets.key.view(np.int64)]
-
+def _first_lines(docs: DataFrame) -> DataFrame:
+    """The ``key`` of each set, where it comes ``first``, and the ``text`` of one of its lines, lower-cased.
 
-def _distinct_sets(docs: DataFrame, first: DataFrame) -> DataFrame:
-    """The first line, lower-cased, of each set of more than three words: ``key``, ``text``, ``doc_id`` and ``line``."""
-    places = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(first.select("first.place"), "place"))
+    Sets come in the order of their first ``doc_id`` and line, then of their keys, in lists and comparisons
+    alike.  Sets of up to three words are not compared, so their text is NULL."""
 
-    def contents(sets: _Sets) -> tuple[np.ndarray, list]:
-        row = np.flatnonzero((sets.size > 3) & places.value.may_hold(sets.place))
+    def lines(sets: _Sets) -> tuple[np.ndarray, list]:
         data = sets.data.tobytes()
-        text = [data[a:b] for a, b in zip(sets.line_start[row].tolist(), sets.line_end[row].tolist())]
-        return row, [sets.key[row].view(np.int64), pa.array(text, pa.string())]
+        ends = zip(sets.line_start.tolist(), sets.line_end.tolist(), (sets.size > 3).tolist())
+        text = pa.array([data[a:b] if compared else None for a, b, compared in ends], pa.string())
+        return np.arange(len(sets.key)), [sets.same, sets.line.astype(np.int32), sets.key.view(np.int64), text]
+
+    found = _scan(docs, "same long, line int, key long, text string", lines)
+    return found.groupBy("key").agg(F.min(F.struct("doc_id", "line", "same")).alias("first"), F.first("text").alias("text"))
 
-    # The filter lets some later places of a set through; any line of a set serves to compare it.
-    found = _scan(docs, "key long, text string", contents).select("key", "text").dropDuplicates(["key"])
-    return found.join(first, "key").select("key", "text", "first.doc_id", "first.line")
+
+def _compared(first: DataFrame) -> DataFrame:
+    """The sets that can match others: ``key``, ``text``, ``doc_id`` and ``line``."""
+    return first.where("text is not null").select("key", "text", "first.doc_id", "first.line")
 
 
 def _words(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -157,11 +157,18 @@ def _lists(sets: DataFrame, counts: Broadcast, only: KeyFilter | None = None) ->
         for batch in batches:
             for offset, some in groups(utf8(batch.column("text"))):
                 found = _Sets(some, np.zeros(len(some), np.int64))
-                words, first, size = found.words, found.first, found.size
+                words, first, size, text = found.words, found.first, found.size, found.text
+                if wanted.value is not None:
+                    listed = np.logical_or.reduceat(wanted.value.may_hold(words), first)
+                    if not listed.any():
+                        continue
+                    words, size, text = words[np.repeat(listed, size)], size[listed], text[listed]
+                    first = np.cumsum(size) - size
                 bit, half = np.uint64(1) << (words & np.uint64(63)), (words >> np.uint64(6)) & np.uint64(1)
                 odd = [np.bitwise_xor.reduceat(bit * (half == i), first).view(np.int64) for i in (0, 1)]
                 held = counts.value[bucket_of(words)]
-                order = np.lexsort((words, (np.repeat(np.arange(len(size)), size) << 40) + np.minimum(held, (1 << 40) - 1)))
+                # The words of a set are in the order of their hashes, which decides between equally rare ones.
+                order = np.argsort((np.repeat(np.arange(len(size)), size) << 40) + np.minimum(held, (1 << 40) - 1), kind="stable")
                 prefix = size - (4 * size + 4) // 5 + 1
                 row = np.repeat(np.arange(len(size)), prefix)
                 at = np.arange(len(row)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
@@ -170,7 +177,7 @@ def _lists(sets: DataFrame, counts: Broadcast, only: KeyFilter | None = None) ->
                 if wanted.value is not None:
                     kept &= wanted.value.may_hold(words[index])
                 row, at, word = row[kept], at[kept], (words[index[kept]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                doc_id, line, key = (batch.column(c).take(pa.array(offset + found.text[row])) for c in ("doc_id", "line", "key"))
+                doc_id, line, key = (batch.column(c).take(pa.array(offset + text[row])) for c in ("doc_id", "line", "key"))
                 small = [pa.array(x.astype(np.int32)) for x in (size[row], at)]
                 yield pa.RecordBatch.from_arrays([doc_id, line, *small, key, *(pa.array(x[row]) for x in odd), pa.array(word)], names)
 
@@ -178,13 +185,27 @@ def _lists(sets: DataFrame, counts: Broadcast, only: KeyFilter | None = None) ->
     return texts.mapInArrow(run, f"doc_id {sets.schema['doc_id'].dataType.simpleString()}, {columns}")
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterator[pa.Table]:
+    """Batches joined to tables of about ``rows`` rows, as each step along the lists has a cost of its own."""
+    some = []
+    for batch in batches:
+        some.append(batch)
+        if sum(b.num_rows for b in some) >= rows:
+            yield pa.Table.from_batches(some)
+            some = []
+    if some:
+        yield pa.Table.from_batches(some)
+
+
 def _first_candidates(listed: DataFrame) -> DataFrame:
-    """Pairs (key, earlier); ``earlier`` is NULL for a set with more to compare in that list."""
+    """Pairs (key, earlier); ``earlier`` is NULL for a set with more to compare in that list.
+
+    No comparison is lost: such a set goes on to ``_pairs_in_whole_lists``, unless one of its pairs matches."""
     names = ("word", "key", "size", "at", "odd_a", "odd_b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)] * (len(names) + 1)  # the end of the list that the last batch ended in
-        for batch in batches:
+        for batch in _gathered(batches):
             new = [batch.column(c).to_numpy().astype(np.int64) for c in names] + [np.zeros(batch.num_rows, np.int64)]
             word, key, size, at, odd_a, odd_b, rank = (np.concatenate(p) for p in zip(held, new))
             known = len(held[0])
@@ -208,7 +229,7 @@ def _first_candidates(listed: DataFrame) -> DataFrame:
                 found &= 9 * differ <= both
                 later.append(key[x[found]])
                 earlier.append(key[y[found]])
-                handed[x[found]] += 1
+                handed[x[found]] += np.where(18 * differ <= both, CLOSE, 1)[found]
             more = (handed >= HANDED_ON) | (rank > EARLIER)
             more[:known] = False
             later.append(key[more])
@@ -234,13 +255,11 @@ def kept_lines(docs: DataFrame) -> DataFrame:
 
 def _sets_without_match(docs: DataFrame) -> DataFrame:
     docs = docs.where("text is not null").select("doc_id", "same", "text")
-    lines = _scan(docs, "same long, line int, place long, key long", _places)
-    first = stored(lines.groupBy("key").agg(F.min(F.struct(*_PLACE)).alias("first")))
-    sets = stored(_distinct_sets(docs, first))
+    first = stored(_first_lines(docs))
+    sets = _compared(first)
     counts = docs.sparkSession.sparkContext.broadcast(bucket_counts(sets, _words))
 
     candidates = stored(_first_candidates(_lists(sets, counts)))
-    # A set has at most HANDED_ON candidates from each of its lists.
     matched = stored(_verified(sets, candidates.where("earlier is not null").distinct()))
     open_sets = candidates.where("earlier is null").select("key").distinct()
     rest = stored(open_sets.join(matched, "key", "left_anti"))

@@ -121,9 +121,8 @@ def test_repeated_lines_match_brute_force(spark):
 def test_whole_lists_hold_every_earlier_match(spark):
     """The last resort on its own, over all sets instead of the few that it is meant for."""
     docs = documents(spark, _lines(6, 150)).selectExpr("doc_id", "doc_id AS same", "text")
-    lines = line_dedup._scan(docs, "same long, line int, place long, key long", line_dedup._places)
-    first = stored(lines.groupBy("key").agg(F.min(F.struct(*line_dedup._PLACE)).alias("first")))
-    distinct = stored(line_dedup._distinct_sets(docs, first))
+    first = stored(line_dedup._first_lines(docs))
+    distinct = line_dedup._compared(first)
     counts = spark.sparkContext.broadcast(bucket_counts(distinct, line_dedup._words))
     pairs = line_dedup._pairs_in_whole_lists(distinct, counts, first.select("key"))
     found = {r.key for r in line_dedup._verified(distinct, pairs).collect()}
@@ -162,6 +161,22 @@ def test_sets_with_a_longer_list_stay_open_beside_their_candidates(spark, monkey
     assert found == {(2, 1), (3, 2), (3, 1), (4, 3), (4, 2), (4, None)}
 
 
+def test_candidates_that_differ_by_all_that_is_allowed_do_not_open_a_set(spark):
+    listed = spark.createDataFrame(
+        [(7, i, 0, i, 20, 0, 3 << (2 * i), 0) for i in range(8)], "word int, doc_id long, line int, key long, size int, at int, odd_a long, odd_b long"
+    )
+    found = [(r.key, r.earlier) for r in line_dedup._first_candidates(listed).collect()]
+    assert sorted(found) == [(i, j) for i in range(8) for j in range(i)]
+
+
+def test_repeated_lines_with_one_candidate_per_list(spark, monkeypatch):
+    """Sets that match none of the candidates handed on are compared in full."""
+    monkeypatch.setattr(line_dedup, "HANDED_ON", 1)
+    texts = _lines(9, 250)
+    rows = line_dedup.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == _plain_lines(texts)
+
+
 def test_an_early_match_is_found_behind_many_near_ones(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "EARLIER", 2)
     shared = [f"s{i}" for i in range(14)]
