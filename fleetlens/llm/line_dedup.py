@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, StringType
 
 from fleetlens.llm.rarity import KeyFilter, bucket_counts, bucket_of
 from fleetlens.llm.text import NOT_SPACE, groups, joined, mixed, span_hashes, spans, stored, temporary_tables, utf8
@@ -64,10 +64,12 @@ class _Lines:
         self.data, starts = joined(texts)
         self.begin, self.end = spans(self.data, NOT_SPACE)
         breaks = np.flatnonzero(self.data == 10)
-        self.line_of_word = np.searchsorted(breaks, self.begin)
-        width = np.concatenate(([0], np.cumsum(_WIDTH[self.data], dtype=np.int64)))
-        words = np.bincount(self.line_of_word, minlength=len(breaks))
-        characters = np.bincount(self.line_of_word, width[self.end] - width[self.begin] + 1, len(breaks)) - 1
+        words = np.diff(np.searchsorted(self.begin, breaks), prepend=0)
+        self.line_of_word = np.repeat(np.arange(len(breaks)), words)
+        # Bytes of the words with a space between; those beyond ASCII count for less or more than one character.
+        characters = np.bincount(self.line_of_word, self.end - self.begin + 1, len(breaks)) - 1
+        beyond = np.flatnonzero(self.data >= 0x80)
+        characters += np.bincount(np.searchsorted(breaks, beyond), _WIDTH[self.data[beyond]] - 1.0, len(breaks))
         self.long = (words >= MIN_WORDS) | (characters >= MIN_CHARACTERS)
         self.breaks = breaks
         self.text = np.searchsorted(starts, breaks, side="right") - 1
@@ -83,7 +85,7 @@ class _Sets:
         words, line = span_hashes(lines.data, lines.begin[used], lines.end[used]), lines.line_of_word[used]
         # By line, then by as much of the hash as fits beside it.
         bits = np.uint64(max(1, len(lines.long).bit_length()))
-        order = np.argsort((line.astype(np.uint64) << (np.uint64(64) - bits)) | (words >> bits))
+        order = np.argsort((line.astype(np.uint64) << (np.uint64(64) - bits)) | (words >> bits), kind="stable")
         words, line = words[order], line[order]
         new = np.ones(len(words), bool)
         new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
@@ -145,6 +147,17 @@ def _words(texts: list[bytes]) -> Iterator[np.ndarray]:
         yield span_hashes(data, *spans(data, NOT_SPACE))
 
 
+def _with_any(batch: pa.RecordBatch, wanted: KeyFilter) -> pa.RecordBatch:
+    """The rows of a batch whose text may hold a wanted word."""
+    found = np.zeros(batch.num_rows, bool)
+    for offset, some in groups(utf8(batch.column("text"))):
+        data, starts = joined(some)
+        begin, end = spans(data, NOT_SPACE)
+        held = begin[wanted.may_hold(span_hashes(data, begin, end))]
+        found[offset + np.searchsorted(starts, held, side="right") - 1] = True
+    return batch.filter(pa.array(found))
+
+
 def _lists(sets: DataFrame, counts: Broadcast, only: KeyFilter | None = None) -> DataFrame:
     """Sets under each word of their prefix that may occur elsewhere; ``at`` is the word's place in the set.
 
@@ -155,6 +168,8 @@ def _lists(sets: DataFrame, counts: Broadcast, only: KeyFilter | None = None) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if wanted.value is not None:
+                batch = _with_any(batch, wanted.value)
             for offset, some in groups(utf8(batch.column("text"))):
                 found = _Sets(some, np.zeros(len(some), np.int64))
                 words, first, size, text = found.words, found.first, found.size, found.text
@@ -198,9 +213,9 @@ def _gathered(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterato
 
 
 def _first_candidates(listed: DataFrame) -> DataFrame:
-    """Pairs (key, earlier); ``earlier`` is NULL for a set with more to compare in that list.
+    """Pairs (key, earlier) with the share of words in which they seem to ``differ``, and the ``word`` of their list.
 
-    No comparison is lost: such a set goes on to ``_pairs_in_whole_lists``, unless one of its pairs matches."""
+    ``earlier`` is NULL for a set with more to compare in that list.  No comparison is lost: such a set goes on to ``_pairs_in_whole_lists``, unless one of its pairs matches."""
     names = ("word", "key", "size", "at", "odd_a", "odd_b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,34 +230,39 @@ def _first_candidates(listed: DataFrame) -> DataFrame:
             before = int(rank[0]) if known else 0
             rank = own + np.where(word == word[0], before, 0)
             handed = np.zeros(len(word), np.int64)
-            later, earlier = [], []
+            later, earlier, apart = [], [], []
             active = np.flatnonzero((own > 0) & (np.arange(len(word)) >= known))
             for back in range(1, EARLIER + 1):
                 active = active[(own[active] >= back) & (handed[active] < HANDED_ON)]
                 if not len(active):
                     break
-                x, y = active, active - back
+                # Most pairs fail by their lengths, so the rest is computed for few.
+                mine, other = size[active], size[active - back]
+                x = active[(5 * mine >= 4 * other) & (5 * other >= 4 * mine)]
+                y = x - back
                 both = size[x] + size[y]
-                shared = 1 + np.minimum(at[x], at[y]) + np.minimum(size[x] - at[x], size[y] - at[y]) - 1
-                found = (5 * np.minimum(size[x], size[y]) >= 4 * np.maximum(size[x], size[y])) & (9 * shared >= 4 * both)
+                shared = np.minimum(at[x], at[y]) + np.minimum(size[x] - at[x], size[y] - at[y])
                 differ = sum(np.bitwise_count((odd[x] ^ odd[y]).view(np.uint64)).astype(np.int64) for odd in (odd_a, odd_b))
-                found &= 9 * differ <= both
-                later.append(key[x[found]])
-                earlier.append(key[y[found]])
-                handed[x[found]] += np.where(18 * differ <= both, CLOSE, 1)[found]
+                found = (9 * shared >= 4 * both) & (9 * differ <= both)
+                x, y, differ, both = x[found], y[found], differ[found], both[found]
+                later.append(x)
+                earlier.append(key[y])
+                apart.append(differ / both)
+                handed[x] += np.where(18 * differ <= both, CLOSE, 1)
             more = (handed >= HANDED_ON) | (rank > EARLIER)
             more[:known] = False
-            later.append(key[more])
-            missing = np.concatenate([np.zeros(sum(map(len, earlier)), bool), np.ones(int(more.sum()), bool)])
-            earlier.append(key[more])
+            more = np.flatnonzero(more)
+            missing = np.repeat([False, True], [sum(map(len, earlier)), len(more)])
+            later, earlier, apart = (np.concatenate(a) for a in ([*later, more], [*earlier, key[more]], [*apart, np.ones(len(more))]))
             last = slice(max(int(starts[-1]), len(word) - EARLIER), len(word))
             held = [a[last] for a in (word, key, size, at, odd_a, odd_b, rank)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(later)), pa.array(np.concatenate(earlier), mask=missing)], ["key", "earlier"]
+                [pa.array(key[later]), pa.array(earlier, mask=missing), pa.array(apart), pa.array(word[later].astype(np.int32))],
+                ["key", "earlier", "differ", "word"],
             )
 
     ordered = listed.repartition("word").sortWithinPartitions("word", "doc_id", "line", "key")
-    return ordered.select(*names).mapInArrow(run, "key long, earlier long")
+    return ordered.select(*names).mapInArrow(run, "key long, earlier long, differ double, word int")
 
 
 def kept_lines(docs: DataFrame) -> DataFrame:
@@ -260,17 +280,22 @@ def _sets_without_match(docs: DataFrame) -> DataFrame:
     counts = docs.sparkSession.sparkContext.broadcast(bucket_counts(sets, _words))
 
     candidates = stored(_first_candidates(_lists(sets, counts)))
-    matched = stored(_verified(sets, candidates.where("earlier is not null").distinct()))
-    open_sets = candidates.where("earlier is null").select("key").distinct()
-    rest = stored(open_sets.join(matched, "key", "left_anti"))
+    pairs = stored(candidates.where("earlier is not null").groupBy("key", "earlier").agg(F.min("differ").alias("differ")))
+    texts = stored(_texts_of(sets, pairs))
+    # One match is enough, so the likeliest pair of each set comes first and the others only where it fails.
+    matched = stored(_similar_pairs(texts, pairs.groupBy("key").agg(F.min_by("earlier", "differ").alias("earlier"))))
+    matched = stored(matched.union(_similar_pairs(texts, pairs.join(matched, "key", "left_anti").select("key", "earlier"))))
+    rest = stored(candidates.where("earlier is null").select("key", "word").distinct().join(matched, "key", "left_anti"))
     if not rest.isEmpty():
         matched = matched.union(_verified(sets, _pairs_in_whole_lists(sets, counts, rest)))
     return first.join(matched, "key", "left_anti").select("first.doc_id", "first.same", "first.line")
 
 
 def _pairs_in_whole_lists(sets: DataFrame, counts: Broadcast, rest: DataFrame) -> DataFrame:
-    """The sets in ``rest``, each with every earlier set that passes the filters in one of their lists."""
-    x = stored(_lists(sets.join(rest, "key", "left_semi"), counts))
+    """The sets in ``rest``, each with every earlier set that passes the filters in one of their lists.
+
+    If ``rest`` has a ``word`` beside the ``key``, only these lists of a set are searched."""
+    x = stored(_lists(sets.join(rest, "key", "left_semi"), counts).join(rest, rest.columns, "left_semi"))
     word = x.select(F.shiftleft(F.col("word").cast("long"), 32).alias("word"))
     y = _lists(sets, counts, KeyFilter.of(word, "word"))
     y = y.select("word", *(F.col(c).alias(f"earlier_{c}") for c in ("key", "size", "at", "odd_a", "odd_b", "doc_id", "line")))
@@ -288,16 +313,30 @@ def _pairs_in_whole_lists(sets: DataFrame, counts: Broadcast, rest: DataFrame) -
     return pairs.select("key", F.col("earlier_key").alias("earlier")).distinct()
 
 
-def _verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+def _texts_of(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Text and ``place`` of the sets in some pairs."""
+    either = pairs.select("key").union(pairs.select("earlier")).distinct()
+    return sets.join(either, "key", "left_semi").select("key", "text", F.struct("doc_id", "line", "key").alias("place"))
+
+
+@F.pandas_udf(BooleanType())
+def _similar(texts: pd.Series, others: pd.Series) -> pd.Series:
+    """Whether the sets of words of two lines are similar."""
+    pairs = ((set(a.split()), set(b.split())) for a, b in zip(texts, others))  # bytes are split at ASCII white space only
+    return pd.Series([9 * len(a & b) >= 4 * (len(a) + len(b)) for a, b in pairs], dtype=bool)
+
+
+def _similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Keys of sets that are similar to the other set of a pair, if that one comes first."""
+    x, y = (texts.toDF(c, f"{c}_text", f"{c}_place") for c in ("key", "earlier"))
+    both = pairs.join(x, "key").join(y, "earlier").where("earlier_place < key_place")
+    return both.where(_similar(F.col("key_text").cast("binary"), F.col("earlier_text").cast("binary"))).select("key").distinct()
+
+
+def _verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``_similar_pairs`` for pairs of any sets."""
     pairs = stored(pairs)
-    either = pairs.select("key").union(pairs.select("earlier")).distinct()
-    words = F.array_remove(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+")), "")
-    contents = stored(sets.join(either, "key", "left_semi").select("key", words, F.struct("doc_id", "line", "key")))
-    x, y = (contents.toDF(c, f"{c}_words", f"{c}_place") for c in ("key", "earlier"))
-    shared = F.size(F.array_intersect("key_words", "earlier_words"))
-    similar = 9 * shared >= 4 * (F.size("key_words") + F.size("earlier_words"))
-    return pairs.join(x, "key").join(y, "earlier").where(similar & (F.col("earlier_place") < F.col("key_place"))).select("key").distinct()
+    return _similar_pairs(stored(_texts_of(sets, pairs)), pairs)
 
 
 @F.pandas_udf(StringType())

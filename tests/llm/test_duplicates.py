@@ -187,6 +187,22 @@ def test_an_early_match_is_found_behind_many_near_ones(spark, monkeypatch):
     assert [r.text for r in rows] == _plain_lines(texts) == [*texts[:-1], ""]
 
 
+def test_near_copies_are_compared_once_each(spark, monkeypatch):
+    """A group of near copies gives one pair of texts for each line, not one for each candidate."""
+    compared = []
+    similar = line_dedup._similar_pairs
+
+    def counted(texts, pairs):
+        compared.append(pairs.count())
+        return similar(texts, pairs)
+
+    monkeypatch.setattr(line_dedup, "_similar_pairs", counted)
+    texts = [" ".join([f"w{j}" for j in range(30)] + [f"own{i}"]) for i in range(60)]
+    rows = line_dedup.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], *[""] * 59]
+    assert sum(compared) == 59
+
+
 def test_one_of_two_similar_lines_stays_in_texts_without_an_id(spark):
     line = lambda i, end: " ".join(f"w{i}x{j}" for j in range(12)) + end
     texts = [t for i in range(24) for t in ("\n" * (i % 2) + line(i, " a"), line(i, " b"))]
