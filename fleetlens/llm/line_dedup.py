@@ -29,15 +29,16 @@ its other lines in order, and is empty if none is left.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import BooleanType, IntegralType, StringType
 
 from fleetlens.llm.rarity import KeyFilter, bucket_counts, bucket_of
 from fleetlens.llm.text import NOT_SPACE, groups, joined, mixed, span_hashes, spans, stored, temporary_tables, utf8
@@ -57,6 +58,11 @@ _WIDTH[0x80:0xC0] = 0
 _WIDTH[[*range(0xE3, 0xEE), 0xF0]] = 3
 
 
+def _sums(values: np.ndarray, upto: np.ndarray) -> np.ndarray:
+    """Sums of neighbouring values, each up to the next of some places."""
+    return np.diff(np.concatenate(([0], np.cumsum(values)))[upto], prepend=0)
+
+
 class _Lines:
     """Where the lines and words of some texts are, and which lines are long enough to compare."""
 
@@ -64,12 +70,13 @@ class _Lines:
         self.data, starts = joined(texts)
         self.begin, self.end = spans(self.data, NOT_SPACE)
         breaks = np.flatnonzero(self.data == 10)
-        words = np.diff(np.searchsorted(self.begin, breaks), prepend=0)
+        upto = np.searchsorted(self.begin, breaks)
+        words = np.diff(upto, prepend=0)
         self.line_of_word = np.repeat(np.arange(len(breaks)), words)
         # Bytes of the words with a space between; those beyond ASCII count for less or more than one character.
-        characters = np.bincount(self.line_of_word, self.end - self.begin + 1, len(breaks)) - 1
         beyond = np.flatnonzero(self.data >= 0x80)
-        characters += np.bincount(np.searchsorted(breaks, beyond), _WIDTH[self.data[beyond]] - 1.0, len(breaks))
+        characters = _sums(self.end - self.begin + 1, upto) - 1
+        characters += _sums(_WIDTH[self.data[beyond]].astype(np.int64) - 1, np.searchsorted(beyond, breaks))
         self.long = (words >= MIN_WORDS) | (characters >= MIN_CHARACTERS)
         self.breaks = breaks
         self.text = np.searchsorted(starts, breaks, side="right") - 1
@@ -212,6 +219,16 @@ def _gathered(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterato
         yield pa.Table.from_batches(some)
 
 
+def _word_and_id(listed: DataFrame) -> Column:
+    """The word and, where ids are whole numbers, the id as far as it fits beside it.
+
+    Rows sorted by one such number first seldom need their other columns compared."""
+    word = F.shiftleft(F.col("word").cast("long"), 32)
+    if not isinstance(listed.schema["doc_id"].dataType, IntegralType):
+        return word
+    return word + F.greatest(F.lit(0), F.least(F.lit((1 << 32) - 1), F.coalesce("doc_id", F.lit(0))))
+
+
 def _first_candidates(listed: DataFrame) -> DataFrame:
     """Pairs (key, earlier) with the share of words in which they seem to ``differ``, and the ``word`` of their list.
 
@@ -221,7 +238,8 @@ def _first_candidates(listed: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)] * (len(names) + 1)  # the end of the list that the last batch ended in
         for batch in _gathered(batches):
-            new = [batch.column(c).to_numpy().astype(np.int64) for c in names] + [np.zeros(batch.num_rows, np.int64)]
+            numbers = batch.column("numbers").combine_chunks().flatten().to_numpy().reshape(-1, len(names))
+            new = [*numbers.T, np.zeros(batch.num_rows, np.int64)]
             word, key, size, at, odd_a, odd_b, rank = (np.concatenate(p) for p in zip(held, new))
             known = len(held[0])
             starts = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
@@ -241,7 +259,8 @@ def _first_candidates(listed: DataFrame) -> DataFrame:
                 x = active[(5 * mine >= 4 * other) & (5 * other >= 4 * mine)]
                 y = x - back
                 both = size[x] + size[y]
-                shared = np.minimum(at[x], at[y]) + np.minimum(size[x] - at[x], size[y] - at[y])
+                # A similar pair is found in the list of its first common word, so words before it are not shared.
+                shared = np.minimum(size[x] - at[x], size[y] - at[y])
                 differ = sum(np.bitwise_count((odd[x] ^ odd[y]).view(np.uint64)).astype(np.int64) for odd in (odd_a, odd_b))
                 found = (9 * shared >= 4 * both) & (9 * differ <= both)
                 x, y, differ, both = x[found], y[found], differ[found], both[found]
@@ -261,8 +280,10 @@ def _first_candidates(listed: DataFrame) -> DataFrame:
                 ["key", "earlier", "differ", "word"],
             )
 
-    ordered = listed.repartition("word").sortWithinPartitions("word", "doc_id", "line", "key")
-    return ordered.select(*names).mapInArrow(run, "key long, earlier long, differ double, word int")
+    ordered = listed.repartition("word").sortWithinPartitions(_word_and_id(listed), "doc_id", "line", "key")
+    # One column of all numbers reaches Python sooner, as Spark measures every column after each row.
+    numbers = F.array(*(F.col(c).cast("long") for c in names)).alias("numbers")
+    return ordered.select(numbers).mapInArrow(run, "key long, earlier long, differ double, word int")
 
 
 def kept_lines(docs: DataFrame) -> DataFrame:
@@ -280,7 +301,7 @@ def _sets_without_match(docs: DataFrame) -> DataFrame:
     counts = docs.sparkSession.sparkContext.broadcast(bucket_counts(sets, _words))
 
     candidates = stored(_first_candidates(_lists(sets, counts)))
-    pairs = stored(candidates.where("earlier is not null").groupBy("key", "earlier").agg(F.min("differ").alias("differ")))
+    pairs = candidates.where("earlier is not null").select("key", "earlier", "differ")
     texts = stored(_texts_of(sets, pairs))
     # One match is enough, so the likeliest pair of each set comes first and the others only where it fails.
     matched = stored(_similar_pairs(texts, pairs.groupBy("key").agg(F.min_by("earlier", "differ").alias("earlier"))))
@@ -300,7 +321,7 @@ def _pairs_in_whole_lists(sets: DataFrame, counts: Broadcast, rest: DataFrame) -
     y = _lists(sets, counts, KeyFilter.of(word, "word"))
     y = y.select("word", *(F.col(c).alias(f"earlier_{c}") for c in ("key", "size", "at", "odd_a", "odd_b", "doc_id", "line")))
     both = F.col("size") + F.col("earlier_size")
-    shared = F.least("at", "earlier_at") + F.least(F.col("size") - F.col("at"), F.col("earlier_size") - F.col("earlier_at"))
+    shared = F.least(F.col("size") - F.col("at"), F.col("earlier_size") - F.col("earlier_at"))
     differ = [F.bit_count(F.col(odd).bitwiseXOR(F.col(f"earlier_{odd}"))) for odd in ("odd_a", "odd_b")]
     pairs = (
         x.join(y, "word")
@@ -343,15 +364,17 @@ def _verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 def _without_others(texts: pd.Series, kept: pd.Series) -> pd.Series:
     """Each text with its short lines and the long ones that are kept."""
     out = texts.to_numpy(object, copy=True)
-    for offset, some in groups([b"" if t is None else t.encode() for t in out]):
-        lines = _Lines(some)
-        long = np.flatnonzero(lines.long)
-        ends = np.searchsorted(lines.text[long], np.arange(len(some) + 1))
-        for i, (start, end) in enumerate(zip(ends[:-1], ends[1:]), offset):
-            stay = [] if kept[i] is None else kept[i]
-            if len(stay) < end - start:
-                gone = set(lines.number[long[start:end]].tolist()).difference(stay)
-                out[i] = "\n".join(line for n, line in enumerate(out[i].split("\n")) if n not in gone)
+    others = []  # lines that go if they are long
+    for i, (text, stay) in enumerate(zip(out, kept)):
+        stay = () if stay is None else set(stay)
+        others += [(i, n, line.encode()) for n, line in enumerate((text or "").split("\n")) if line and n not in stay]
+    gone = defaultdict(set)
+    for offset, some in groups([line for _, _, line in others]):
+        for at in np.flatnonzero(_Lines(some).long).tolist():
+            i, n, _ = others[offset + at]
+            gone[i].add(n)
+    for i, numbers in gone.items():
+        out[i] = "\n".join(line for n, line in enumerate(out[i].split("\n")) if n not in numbers)
     return pd.Series(out, dtype=object)
 
 

@@ -20,6 +20,8 @@ from fleetlens.llm.text import utf8
 BUCKET_BITS = 19
 FILTER_BITS = 26
 _BLOCK = 1 << 15  # bits in one row of Spark's bitmap functions
+_COUNT_BITS = 12
+_COUNTS = 1 << _COUNT_BITS  # counts in one row
 
 
 def bucket_of(hashes: np.ndarray) -> np.ndarray:
@@ -27,6 +29,12 @@ def bucket_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
+def _blocks(used: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Neighbouring counts packed into one row each, as a row for every count takes longer than the counting."""
+    packed = [counts[b * _COUNTS : (b + 1) * _COUNTS].tobytes() for b in used.tolist()]
+    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(packed, pa.binary())], ["block", "n"])
+
+
 def bucket_counts(docs: DataFrame, tokens: Callable[[list[bytes]], Iterator[np.ndarray]]) -> np.ndarray:
     """Occurrences of the tokens of all texts by bucket; ``tokens`` gives hashes of some texts."""
 
@@ -35,13 +43,18 @@ def bucket_counts(docs: DataFrame, tokens: Callable[[list[bytes]], Iterator[np.n
         for batch in batches:
             for hashes in tokens(utf8(batch.column("text"))):
                 counts += np.bincount(bucket_of(hashes), minlength=len(counts))
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["bucket", "n"])
-
-    summed = docs.select("text").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << BUCKET_BITS, np.int64)
-    counts[summed["bucket"].to_numpy()] = summed["n"].to_numpy()
-    return counts
+        yield _blocks(np.flatnonzero(counts.reshape(-1, _COUNTS).any(axis=1)), counts)
+
+    def add(table: pa.Table) -> pa.Table:
+        counts = sum(np.frombuffer(n, np.int64) for n in table["n"].to_pylist())
+        return pa.table([table["block"][:1], pa.array([counts.tobytes()])], ["block", "n"])
+
+    schema = "block int, n binary"
+    summed = docs.select("text").mapInArrow(run, schema).groupBy("block").applyInArrow(add, schema).toArrow()
+    counts = np.zeros((1 << BUCKET_BITS >> _COUNT_BITS, _COUNTS), np.int64)
+    for block, n in zip(summed["block"].to_pylist(), summed["n"].to_pylist()):
+        counts[block] = np.frombuffer(n, np.int64)
+    return counts.reshape(-1)
 
 
 @dataclass(frozen=True)

@@ -99,10 +99,10 @@ def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def spans(data: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every longest run of bytes that belong to a class."""
-    inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = member[data]
-    step = np.diff(inside)
-    return np.flatnonzero(step == 1), np.flatnonzero(step == -1)
+    inside = np.zeros(len(data) + 2, bool)
+    np.take(member, data, out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
 
 
 def mixed(h: np.ndarray) -> np.ndarray:

@@ -203,6 +203,24 @@ def test_near_copies_are_compared_once_each(spark, monkeypatch):
     assert sum(compared) == 59
 
 
+def test_a_barely_similar_pair_comes_from_one_list(spark):
+    """The lines share three of the words they are listed under, but only the first one's list names the pair."""
+    texts = [" ".join([f"w{j}" for j in range(18)] + [f"own{i}", f"other{i}"]) for i in range(2)]
+    docs = documents(spark, texts).selectExpr("doc_id", "doc_id AS same", "text")
+    sets = line_dedup._compared(stored(line_dedup._first_lines(docs)))
+    counts = bucket_counts(sets, line_dedup._words)
+    assert counts.sum() == 40
+    listed = line_dedup._lists(sets, spark.sparkContext.broadcast(counts))
+    assert listed.count() == 6 and line_dedup._first_candidates(listed).count() == 1
+
+
+def test_the_first_line_stays_whatever_the_size_of_its_id(spark):
+    ids = [1 << 40, 7, (1 << 40) + 1, -3, 1 << 33, -(1 << 50)]
+    rows = [(n, " ".join([f"w{j}" for j in range(30)] + [f"own{i}"])) for i, n in enumerate(ids)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in found if r.text] == [min(ids)]
+
+
 def test_one_of_two_similar_lines_stays_in_texts_without_an_id(spark):
     line = lambda i, end: " ".join(f"w{i}x{j}" for j in range(12)) + end
     texts = [t for i in range(24) for t in ("\n" * (i % 2) + line(i, " a"), line(i, " b"))]
