stream_analytics_refresh writes node buckets without sorting them

Symptom: stream_analytics_refresh spilled while it stored readings and results by node bucket, as each task sorted all its rows by bucket.
Evidence: Over 8.2 million readings these sorts held 101 and 117 MB in one task; with a 1.5 GB heap they spilled 177 MB to disk. All history was also shuffled only to find the nodes that had changed.
Fix: Rows are rebalanced by bucket before they are written, so a task has few files open and sorts nothing. The batch is no longer cached, and history is joined with the short list of changed nodes by its true size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3907 -> 2567 s, shuffle 10.83 -> 9.65 GB, spill 0.84 -> 0.00 GB, read 15.40 -> 6.37 GB, longest task 51 -> 14 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 18722 -> 12038 s, shuffle 69.83 -> 63.25 GB, spill 29.29 -> 14.65 GB, read 90.94 -> 38.77 GB, longest task 70 -> 28 s, peak JVM execution memory of a task 738 -> 990 MB; with hot keys, at 1 GB of input CPU 3902 -> 2374 s, shuffle 11.69 -> 10.92 GB, spill 1.14 -> 0.32 GB, read 15.75 -> 6.73 GB, longest task 81 -> 32 s, peak JVM execution memory of a task 1242 -> 739 MB.

@@ -26,11 +26,11 @@ def with_date(df: DataFrame, ts: str = "ts") -> DataFrame:
 
 
 @contextmanager
-def _dates_side_by_side(spark: SparkSession) -> Iterator[None]:
-    """Lets a task write a file for each of its dates at once, where it would first sort its rows by date.
+def partitions_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Lets a task write a file for each of its partitions at once, where it would first sort its rows by partition.
 
-    Rebalanced tasks hold few dates but up to millions of rows, so the sort took most of their memory.
-    Spark sorts what goes beyond ``OPEN_DATES``."""
+    Rebalanced tasks hold few partitions but up to millions of rows, so the sort took most of their memory.
+    Spark sorts the rest of a task's rows once ``OPEN_DATES`` files are open."""
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(name)
     spark.conf.set(name, max(OPEN_DATES, int(before)))
@@ -47,21 +47,21 @@ def write_by_date(df: DataFrame, path: str, ts: str = "ts", fmt: str = "parquet"
     execution splits a large date into several evenly sized files.
     """
     writer = with_date(df, ts).hint("rebalance", DATE_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    with _dates_side_by_side(df.sparkSession):
+    with partitions_side_by_side(df.sparkSession):
         writer.partitionBy(DATE_COLUMN).format(fmt).save(path)
 
 
 def replace_by_date(df: DataFrame, path: str, ts: str = "ts") -> None:
     """Replace the whole date-partitioned table, so that no date keeps rows of an earlier run."""
     writer = with_date(df, ts).hint("rebalance", DATE_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    with _dates_side_by_side(df.sparkSession):
+    with partitions_side_by_side(df.sparkSession):
         writer.partitionBy(DATE_COLUMN).parquet(path)
 
 
 def append_by_date(df: DataFrame, path: str, ts: str = "ts") -> None:
     """Append rows to a date-partitioned table (callers make appends idempotent)."""
     writer = with_date(df, ts).hint("rebalance", DATE_COLUMN).write.mode("append")
-    with _dates_side_by_side(df.sparkSession):
+    with partitions_side_by_side(df.sparkSession):
         writer.partitionBy(DATE_COLUMN).parquet(path)
 
 

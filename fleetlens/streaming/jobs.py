@@ -370,13 +370,15 @@ def analytics_refresh_stream(readings_stream: DataFrame, out: str, checkpoint: s
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.withColumn("node_bucket", node_bucket("node_id", buckets)).persist()
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("node_bucket", BATCH_COLUMN).parquet(raw_path))
-        changed = batch.select(F.col("node_id").alias("changed")).distinct()
+        batch = batch.withColumn("node_bucket", node_bucket("node_id", buckets)).withColumn(BATCH_COLUMN, F.lit(batch_id))
+        _replace_buckets(batch, raw_path, BATCH_COLUMN)
+        arrived = spark.read.schema(f"node_id STRING, node_bucket INT, {BATCH_COLUMN} BIGINT").parquet(raw_path)
+        nodes = arrived.where(F.col(BATCH_COLUMN) == batch_id).select("node_bucket", F.col("node_id").alias("changed")).distinct().persist()
+        # At most ``buckets`` values: the partition filter below prunes the history scan.  Collecting them also
+        # fills the cache, so that the joins below are planned by the true size of the list of nodes.
+        touched = F.col("node_bucket").isin([r[0] for r in nodes.select("node_bucket").distinct().collect()])
+        changed = nodes.select("changed")
         is_changed = F.col("node_id").eqNullSafe(F.col("changed"))
-        # At most ``buckets`` values: the partition filter below prunes the history scan.
-        touched = F.col("node_bucket").isin([r[0] for r in batch.select("node_bucket").distinct().collect()])
 
         def stored(path: str, schema: str, how: str) -> DataFrame:
             """Rows of the touched buckets whose node changed (``left_semi``) or did not (``left_anti``)."""
@@ -393,13 +395,18 @@ def analytics_refresh_stream(readings_stream: DataFrame, out: str, checkpoint: s
             publish(clean_rows(annotated), clean_path, catalog.CLEAN)
         # Metrics are built from the stored clean rows: the write above cuts the lineage.
         publish(metric_snapshots(stored(clean_path, catalog.CLEAN, "left_semi").drop("node_bucket")), metrics_path, catalog.METRICS)
-        batch.unpersist()
+        nodes.unpersist()
 
     return _start(readings_stream, checkpoint, trigger or {"processingTime": "30 seconds"}, batch_fn=refresh)
 
 
-def _replace_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("node_bucket").parquet(path))
+def _replace_buckets(df: DataFrame, path: str, *within: str) -> None:
+    """Replace the node buckets that ``df`` covers, or their partitions by the columns ``within``.
+
+    Rows are rebalanced by bucket first, so that a task has few files open and need not sort its rows."""
+    writer = df.hint("rebalance", "node_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with sinks.partitions_side_by_side(df.sparkSession):
+        writer.partitionBy("node_bucket", *within).parquet(path)
 
 
 def run_analytics_refresh(spark: SparkSession, tables_dir: str, out: str | None = None, **source) -> DataFrame:

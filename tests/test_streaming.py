@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from fleetlens import catalog
@@ -248,6 +248,36 @@ def test_nodes_without_new_rows_are_not_recomputed(spark, scratch_dir):
     assert refresh([(3, 60, "wind_01", 0, 7.0)]) == {("wind_01", 5.0), ("wind_01", 7.0), ("wind_02", 99.0)}
 
 
+def test_refresh_neither_sorts_rows_into_buckets_nor_shuffles_history_to_find_changed_nodes(spark, scratch_dir, monkeypatch):
+    setting, small = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.autoBroadcastJoinThreshold"
+    write, analyse, before = DataFrameWriter.parquet, jobs.annotated_readings, spark.conf.get(small)
+    open_files, plans = {}, []
+
+    def noted_write(self, path, *args, **kwargs):
+        open_files[path.removeprefix(f"{scratch_dir}/out/")] = int(self._df.sparkSession.conf.get(setting))
+        return write(self, path, *args, **kwargs)
+
+    def noted_history(history, *args, **kwargs):
+        plans.append(history._jdf.queryExecution().executedPlan().toString())
+        return analyse(history, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    monkeypatch.setattr(jobs, "annotated_readings", noted_history)
+    rows = readings(spark, [(i, i, "wind_01", 0, i) for i in range(5000)] + [(5000, 0, None, 0, 1.0)])
+    rows.write.parquet(f"{scratch_dir}/in")
+    spark.conf.set(small, "20k")
+    try:
+        stream = file_stream(spark, f"{scratch_dir}/in", catalog.READINGS)
+        jobs.analytics_refresh_stream(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck", trigger=AVAILABLE_NOW).awaitTermination()
+    finally:
+        spark.conf.set(small, before)
+    assert [open_files[table] for table in ("raw", "clean", "metrics")] == [sinks.OPEN_DATES] * 3
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    # Readings without a node are stored but belong to no series.
+    assert spark.read.parquet(f"{scratch_dir}/out/raw").count() == 5001
+    assert spark.read.parquet(f"{scratch_dir}/out/clean").groupBy("node_id").count().collect() == [("wind_01", 5000)]
+
+
 def test_lost_events_are_counted_before_the_table_is_touched(spark, scratch_dir):
     row = spark.sql("SELECT timestamp'2026-02-01 00:00:00' ts, 'wind_01' node_id, 60 window_minutes, 1D performance_ratio, 1D capacity_factor, 1D availability, array('A') anomaly_flags")
     sinks.write_by_date(row, f"{scratch_dir}/metrics")
