stream_analytics_refresh sorts readings once to find their neighbours

Symptom: Cleaning in stream_analytics_refresh held more rows in a task than any other step and spilled when memory was short.
Evidence: The readings of a task were sorted twice, forwards for the value before a gap and backwards for the value after it, and both copies were held at once: 202 MB in one task over 8.2 million readings.
Fix: The value after a gap is found in the forward order too, by a lead that skips missing values.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3907 -> 2567 s, shuffle 10.83 -> 9.65 GB, spill 0.84 -> 0.00 GB, read 15.40 -> 6.37 GB, longest task 51 -> 14 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 18722 -> 12038 s, shuffle 69.83 -> 63.25 GB, spill 29.29 -> 14.65 GB, read 90.94 -> 38.77 GB, longest task 70 -> 28 s, peak JVM execution memory of a task 738 -> 990 MB; with hot keys, at 1 GB of input CPU 3902 -> 2374 s, shuffle 11.69 -> 10.92 GB, spill 1.14 -> 0.32 GB, read 15.75 -> 6.73 GB, longest task 81 -> 32 s, peak JVM execution memory of a task 1242 -> 739 MB.

@@ -106,13 +106,13 @@ def scan(
     ``nxt``: structs (pos, value) of the last non-null value at or before the row and
     the first at or after it, NULL when there is none.  Rows stay partitioned by
     (series, bucket); one summary row per bucket carries row offsets and the values
-    next to each bucket, and is joined back on (series, bucket).  ``numbered`` names a column
+    next to each bucket, and is joined back on (series, bucket).  Both neighbours come from one
+    ordering, so a task sorts and holds its rows once.  ``numbered`` names a column
     that already numbers the rows of each bucket; the summary is then a plain aggregate.
     ``parts`` optionally sets into how many partitions the (series, bucket) groups go.
     """
     keys = list(keys)
     asc = bucket_window(keys, *order, bucket=bucket)
-    desc = bucket_window(keys, *[F.col(o).desc() for o in order], bucket=bucket)
     df = df.withColumn("_rn", F.col(numbered) if numbered else F.row_number().over(asc))
     valid = F.when(F.col(value).isNotNull(), F.col("_rn"))
     summary = df.groupBy(*keys, bucket).agg(
@@ -140,9 +140,7 @@ def scan(
     rows = df.repartition(parts, *keys, bucket) if parts else df
     rows = rows.withColumn("_item", item).withColumn(
         "_prev_in", F.last("_item", ignorenulls=True).over(asc.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn(
-        "_next_in", F.last("_item", ignorenulls=True).over(desc.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    ).withColumn("_next_in", F.coalesce("_item", F.expr("lead(_item) IGNORE NULLS").over(asc)))
     out = rows.join(carry, [*keys, bucket])
     return (
         out.withColumn(pos, F.col("_off") + F.col("_rn"))
