@@ -14,6 +14,7 @@ from fleetlens.plans import cycle, stored
 from fleetlens.sources import sinks
 from fleetlens.sources.tables import Tables
 from tests.conftest import data_root
+from tests.helpers import readings
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +102,23 @@ def test_clean_readings_are_written_without_sorting_them_by_date(spark, tables_d
     cycle.scrub_readings(spark, tables_dir, out=f"{scratch_dir}/clean")
     assert open_dates == [int(before), sinks.OPEN_DATES]
     assert spark.conf.get(setting) == before
+
+
+def test_the_cycle_builds_frames_from_clean_readings_once(spark, tables_dir, scratch_dir, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def noted(self, path, *args, **kwargs):
+        plans.append(physical(self._df))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    cycle.run_cycle(spark, Tables(spark, tables_dir).readings(), f"{scratch_dir}/clean", f"{scratch_dir}/metrics")
+    reads = [sum("FileScan parquet" in line and f"{scratch_dir}/clean" in line for line in plan.splitlines()) for plan in plans]
+    assert sum(reads) == 1
+
+
+def test_the_cycle_over_readings_without_any_value(spark, scratch_dir):
+    rows = readings(spark, [(1, 0, "wind_01", 2, None), (2, 60, "wind_01", 2, None)])
+    result = cycle.run_cycle(spark, rows, f"{scratch_dir}/clean", f"{scratch_dir}/metrics")
+    assert result.metrics.isEmpty() and result.clean.isEmpty()
+    assert result.counts["raw_rows"] == 2 and not result.counts.get("snapshots")
