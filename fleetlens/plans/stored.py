@@ -150,19 +150,21 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
 
     Rows with a ``ts`` are partitioned by date, and only their own dates are searched.  A table that
     was written without any rows has no files to tell its columns; they are those of ``rows``.
-    ``among`` tells which stored rows can be alike at all, so that others are not searched."""
+    ``among`` tells which stored rows can be alike at all, so that others are not searched.  Where there
+    are none, as in the first load of a source, ``rows`` are worked out only once, to be written."""
     dated = "ts" in rows.columns
     if sinks.path_exists(spark, path):
         columns = sinks.with_date(rows) if dated else rows
         seen = spark.read.schema(columns.schema).parquet(path)
         if among is not None:
             seen = seen.where(among)
-        if dated:
-            first, last = rows.agg(F.min(utc_date("ts")), F.max(utc_date("ts"))).first()
-            seen = seen.where(F.col(sinks.DATE_COLUMN).between(F.lit(first), F.lit(last)))
-        seen = seen.select(*(F.col(k).alias(f"seen_{k}") for k in keys)).distinct()
-        same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"seen_{k}")) for k in keys))
-        rows = rows.join(seen, same, "left_anti")
+        if not seen.isEmpty():
+            if dated:
+                first, last = rows.agg(F.min(utc_date("ts")), F.max(utc_date("ts"))).first()
+                seen = seen.where(F.col(sinks.DATE_COLUMN).between(F.lit(first), F.lit(last)))
+            seen = seen.select(*(F.col(k).alias(f"seen_{k}") for k in keys)).distinct()
+            same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"seen_{k}")) for k in keys))
+            rows = rows.join(seen, same, "left_anti")
     if dated:
         sinks.append_by_date(rows, path)
     else:

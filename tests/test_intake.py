@@ -58,3 +58,16 @@ def test_only_rows_of_the_same_source_are_searched(spark, scratch_dir, monkeypat
     rows = spark.sql("SELECT 1L snap_id, timestamp'2026-02-01 00:00:00' ts, 'wind_01' node_id, 0 register, 5D value, 0 quality")
     intake.add_raw(spark, rows, "snapshots", "snap_id", f"{scratch_dir}/raw")
     assert len(asked) == 1 and "source" in asked[0] and "1" in asked[0]
+
+
+def test_the_first_load_of_a_source_works_out_its_rows_once(spark, scratch_dir):
+    worked_out = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda _: worked_out.add(1) or True, "boolean")
+    raw = f"{scratch_dir}/raw"
+    intake.add_raw(spark, readings(spark, [(1, 0, "wind_01", 2, 1.0)]), "readings", "seq", raw)
+    rows = spark.createDataFrame([(1, at(0), "wind_01", 2, 5.0, 0), (2, at(60), None, 2, None, None), (2, at(60), None, 2, None, None)], SNAPSHOT)
+    intake.add_raw(spark, rows.where(count("node_id")), "snapshots", "snap_id", raw)
+    assert worked_out.value == 3
+    assert intake.read_raw(spark, raw).count() == 4
+    intake.add_raw(spark, rows, "snapshots", "snap_id", raw)
+    assert intake.read_raw(spark, raw).count() == 4
